@@ -92,7 +92,7 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
             .filter(F.size("_tokens") >= 3)
             .select(unquote(F.get(F.col("_tokens"), 0)).alias("item"),
                     unquote(F.regexp_replace(F.get(F.col("_tokens"), 1), "^ ", "")).alias("neighbor"),
-                    F.when(count_text.rlike(_WHOLE_NUMBER), F.try_cast(count_text, "bigint")).alias("pair_count"))
+                    F.when(count_text.rlike(_WHOLE_NUMBER), count_text.try_cast("bigint")).alias("pair_count"))
             .filter(F.col("pair_count").isNotNull()))
 
 
