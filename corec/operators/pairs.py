@@ -28,12 +28,14 @@ def basket_memberships(baskets: DataFrame, basket_col: str = "user_id", items_co
 
 
 def unordered_pair_counts(memberships: DataFrame, basket_col: str = "basket",
-                          block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                          block_size: int = DEFAULT_BLOCK_SIZE, weight_col: str | None = None) -> DataFrame:
     """(item_a, item_b, pair_count) with item_a < item_b, from (basket, item) rows.
 
-    Repeated (basket, item) rows count once.
+    Repeated (basket, item) rows count once. With ``weight_col``, a per-basket weight
+    column, each pair adds its basket's weight instead of one.
     """
-    distinct_items = memberships.select(F.col(basket_col).alias("_basket"), "item").distinct()
+    weight = [weight_col] if weight_col else []
+    distinct_items = memberships.select(F.col(basket_col).alias("_basket"), "item", *weight).distinct()
     sizes = (distinct_items.groupBy("_basket").agg(F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") >= 2))
     n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
@@ -41,16 +43,17 @@ def unordered_pair_counts(memberships: DataFrame, basket_col: str = "basket",
              .withColumn("_blocks", n_blocks)
              .withColumn("_blk", F.pmod(F.xxhash64("item"), F.col("_blocks")).cast("int")))
     left = sized.select(
-        "_basket", "item", F.col("_blk").alias("_bi"),
+        "_basket", "item", *weight, F.col("_blk").alias("_bi"),
         F.explode(F.sequence(F.col("_blk"), F.col("_blocks") - 1)).alias("_bj"))
     right = sized.select(
         "_basket", F.col("item").alias("_other"), F.col("_blk").alias("_bj"),
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"))
     pairs = (left.join(right, ["_basket", "_bi", "_bj"])
              .filter((F.col("_bi") < F.col("_bj")) | (F.col("item") < F.col("_other"))))
+    total = F.sum(weight_col) if weight_col else F.count(F.lit(1))
     return (pairs.select(F.least("item", "_other").alias("item_a"),
-                         F.greatest("item", "_other").alias("item_b"))
-            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count")))
+                         F.greatest("item", "_other").alias("item_b"), *weight)
+            .groupBy("item_a", "item_b").agg(total.alias("pair_count")))
 
 
 def mirror_pairs(unordered: DataFrame) -> DataFrame:

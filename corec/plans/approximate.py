@@ -1 +1,33 @@
-"""Approximate co-liked pairs (placeholder until written)."""
+"""Approximate co-liked pair jobs, for catalogs where exact pair counting costs too much."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corec.operators.approx import frequent_pairs, sampled_pair_counts
+from corec.operators.ranking import top_k_neighbors
+from corec.plans.model import liked_items
+from corec.sources.tables import read_reviews
+
+
+def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return liked_items(read_reviews(spark, data_dir)).select(F.col("user_id").alias("basket"), "item")
+
+
+def frequent_title_pairs_approx(spark: SparkSession, data_dir: str, phi: float = 1e-4) -> DataFrame:
+    """Ordered title pairs liked together by at least a share ``phi`` of all pair
+    occurrences: (item, neighbor, est_count). Only pairs of titles frequent enough to
+    qualify are counted; their estimates are exact."""
+    return frequent_pairs(_memberships(spark, data_dir), phi)
+
+
+def approx_top3_neighbors(spark: SparkSession, data_dir: str, k: int = 3, pair_budget: int = 10_000) -> DataFrame:
+    """Estimated top ``k`` co-liked titles per title: (item, neighbor, est_count, rank).
+
+    Readers whose baskets hold more than about sqrt(2 * pair_budget) titles contribute a
+    weighted sample of their pairs; all other readers are counted exactly.
+    """
+    estimates = sampled_pair_counts(_memberships(spark, data_dir), pair_budget)
+    ranked = top_k_neighbors(estimates.withColumnRenamed("est_count", "pair_count"), k)
+    return ranked.select("item", "neighbor", F.col("pair_count").alias("est_count"), F.col("rank").cast("int"))

@@ -1,0 +1,46 @@
+"""Per-reader state functions for ``applyInPandasWithState``.
+
+They run in executors' Python workers and depend only on pandas and the standard library.
+The state of a reader is the sorted list of titles they liked so far.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+import pandas as pd
+
+TITLES_STATE = "titles array<string>"
+
+
+def merge_titles(state, batches) -> tuple[list[str], list[str]]:
+    """(titles before this batch, titles new in this batch), both sorted."""
+    old = list(state.get[0]) if state.exists else []
+    seen = set(old)
+    new = set()
+    for pdf in batches:
+        new.update(pdf["item"].tolist())
+    return old, sorted(new - seen)
+
+
+def basket_updates(key, batches, state):
+    """Emit a reader's whole basket whenever it gains a title and holds at least two."""
+    old, new = merge_titles(state, batches)
+    if new:
+        titles = sorted(old + new)
+        state.update((titles,))
+        if len(titles) >= 2:
+            yield pd.DataFrame({"user_id": [key[0]], "items": [titles], "n_items": [len(titles)]})
+
+
+def pair_deltas(key, batches, state):
+    """Emit +1 for every ordered pair a reader's new titles create: new with old in both
+    directions, and new with new."""
+    old, new = merge_titles(state, batches)
+    if new:
+        state.update((sorted(old + new),))
+        pairs = [(a, b) for a in new for b in old] + [(b, a) for a in new for b in old]
+        pairs += [(a, b) for a, b in itertools.permutations(new, 2)]
+        if pairs:
+            items, neighbors = zip(*pairs)
+            yield pd.DataFrame({"item": list(items), "neighbor": list(neighbors), "delta": [1] * len(pairs)})
