@@ -51,19 +51,22 @@ def score_lists(lists: DataFrame, baskets: DataFrame, list_cols: list[str],
                       .withColumn("_bid", F.sha2(F.to_json("titles"), 256))
                       .withColumn("_bsize", F.size("titles")))
 
-    basket_elems = (merged_baskets.select("user_key", "_bid", F.explode("titles").alias("_t"))
-                    .select("user_key", "_bid", strip_whitespace(F.col("_t")).alias("_t"))
-                    .groupBy("user_key", "_bid", "_t").agg(F.count(F.lit(1)).alias("_bc")))
+    # Both uses of each merged side keep its weight, so Spark computes it once and
+    # reuses the shuffle.
+    basket_elems = (merged_baskets.select("user_key", "_bid", "_bw", "_bsize", F.explode("titles").alias("_t"))
+                    .select("user_key", "_bid", "_bw", "_bsize", strip_whitespace(F.col("_t")).alias("_t"))
+                    .groupBy("user_key", "_bid", "_bw", "_bsize", "_t").agg(F.count(F.lit(1)).alias("_bc"))
+                    .drop("_bw", "_bsize"))
 
     keys = ["user_key", "_lkey", "_bid"]
     if ks is None:
         list_elems = _title_counts(merged_lists.withColumn("_recs", F.col("_lkey.recs")),
-                                   ["user_key", "_lkey"], "_recs", with_position=False)
+                                   ["user_key", "_lkey", "_lw"], "_recs", with_position=False).drop("_lw")
         matched = list_elems.join(basket_elems, ["user_key", "_t"])
         hits = matched.groupBy(*keys).agg(F.sum(F.least("_rc", "_bc")).alias("_hits"))
     else:
         list_elems = _title_counts(merged_lists.withColumn("_recs", F.col("_lkey.recs")),
-                                   ["user_key", "_lkey"], "_recs", with_position=True)
+                                   ["user_key", "_lkey", "_lw"], "_recs", with_position=True).drop("_lw")
         matched = (list_elems.join(basket_elems, ["user_key", "_t"])
                    .withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
                    .filter(F.col("_pos") <= F.col("k")))

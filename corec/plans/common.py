@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from corec.session import new_run_dir
 from corec.sources.sinks import write_table
@@ -20,4 +21,8 @@ def stage(spark: SparkSession, df: DataFrame, path: str, partition_by: str | Non
     recomputing the lineage, and a lost executor costs only a re-read.
     """
     write_table(df, path, partition_by=partition_by)
-    return spark.read.parquet(path)
+    # The schema is known, so the read needs no footer inference; partition columns
+    # come back last, as Spark discovers them.
+    columns = [f for f in df.schema.fields if f.name != partition_by]
+    columns += [f for f in df.schema.fields if f.name == partition_by]
+    return spark.read.schema(StructType(columns)).parquet(path)

@@ -44,10 +44,10 @@ def parse_review_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .withColumn("_fields", F.when(F.col("reject_reason").isNull(),
                                       F.transform(F.slice(tokens, 1, 10), unquote)))
     )
-    for i, name in enumerate(REVIEW_COLUMNS):
-        field = F.get(F.col("_fields"), i)
-        parsed = parsed.withColumn(name, F.when(field != "", field))
-    return parsed.drop("_fields", "_tokens")
+    fields = [F.when(F.get(F.col("_fields"), i) != "", F.get(F.col("_fields"), i)).alias(name)
+              for i, name in enumerate(REVIEW_COLUMNS)]
+    kept = [c for c in parsed.columns if c not in ("_fields", "_tokens") and c not in REVIEW_COLUMNS]
+    return parsed.select(*kept, *fields)
 
 
 def accepted_reviews(parsed: DataFrame) -> DataFrame:
