@@ -27,13 +27,10 @@ def basket_memberships(baskets: DataFrame, basket_col: str = "user_id", items_co
     return baskets.select(F.col(basket_col).alias("basket"), F.explode(items_col).alias("item"))
 
 
-def unordered_pair_counts(memberships: DataFrame, basket_col: str = "basket",
-                          block_size: int = DEFAULT_BLOCK_SIZE, weight_col: str | None = None) -> DataFrame:
-    """(item_a, item_b, pair_count) with item_a < item_b, from (basket, item) rows.
-
-    Repeated (basket, item) rows count once. With ``weight_col``, a per-basket weight
-    column, each pair adds its basket's weight instead of one.
-    """
+def _block_pairs(memberships: DataFrame, basket_col: str, block_size: int,
+                 weight_col: str | None) -> DataFrame:
+    """(_basket, item_a, item_b[, weight]) for every unordered pair of distinct items of
+    a basket, generated block pair by block pair."""
     weight = [weight_col] if weight_col else []
     distinct_items = memberships.select(F.col(basket_col).alias("_basket"), "item", *weight).distinct()
     sizes = (distinct_items.groupBy("_basket").agg(F.count(F.lit(1)).alias("_n"))
@@ -50,9 +47,29 @@ def unordered_pair_counts(memberships: DataFrame, basket_col: str = "basket",
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"))
     pairs = (left.join(right, ["_basket", "_bi", "_bj"])
              .filter((F.col("_bi") < F.col("_bj")) | (F.col("item") < F.col("_other"))))
+    return pairs.select("_basket", F.least("item", "_other").alias("item_a"),
+                        F.greatest("item", "_other").alias("item_b"), *weight)
+
+
+def item_pairs(memberships: DataFrame, basket_col: str = "basket",
+               block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(basket, item, neighbor): every ordered pair of distinct items within a basket,
+    n(n-1) rows for a basket of n distinct items, both directions, no self-pairs."""
+    both = F.array(F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("neighbor")),
+                   F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("neighbor")))
+    return (_block_pairs(memberships, basket_col, block_size, None)
+            .select(F.col("_basket").alias(basket_col), F.inline(both)))
+
+
+def unordered_pair_counts(memberships: DataFrame, basket_col: str = "basket",
+                          block_size: int = DEFAULT_BLOCK_SIZE, weight_col: str | None = None) -> DataFrame:
+    """(item_a, item_b, pair_count) with item_a < item_b, from (basket, item) rows.
+
+    Repeated (basket, item) rows count once. With ``weight_col``, a per-basket weight
+    column, each pair adds its basket's weight instead of one.
+    """
     total = F.sum(weight_col) if weight_col else F.count(F.lit(1))
-    return (pairs.select(F.least("item", "_other").alias("item_a"),
-                         F.greatest("item", "_other").alias("item_b"), *weight)
+    return (_block_pairs(memberships, basket_col, block_size, weight_col)
             .groupBy("item_a", "item_b").agg(total.alias("pair_count")))
 
 

@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 POSITIVE_SCORES = ("4.0", "5.0")
 
 
+def drop_anonymous(reviews: DataFrame, user_col: str = "user_id") -> DataFrame:
+    """Reviews with a non-null, non-empty user; one space counts as a user."""
+    return reviews.filter(F.col(user_col).isNotNull() & (F.length(user_col) > 0))
+
+
 def positive_reviews(reviews: DataFrame, scores: tuple[str, ...] = POSITIVE_SCORES,
-                     user_col: str = "user_id", score_col: str = "score") -> DataFrame:
-    """Reviews by a named reader whose score text is exactly one of ``scores``.
+                     score_col: str = "score") -> DataFrame:
+    """Reviews whose score text is exactly one of ``scores``.
 
-    The user must be non-null and non-empty; one space counts as a user. Scores are
-    compared as text, so '5', '4.5', '5.00' and ' 4.0' are not positive. The filter is
-    pushed down to the Parquet scan.
+    Scores are compared as text, so '5', '4.5', '5.00' and ' 4.0' are not positive, and
+    a header line left in the data never is. The filter is pushed down to the scan.
     """
-    named = F.col(user_col).isNotNull() & (F.length(user_col) > 0)
-    return reviews.filter(named & F.col(score_col).isin(*scores))
+    return reviews.filter(F.col(score_col).isin(*scores))
 
 
 def interactions(reviews: DataFrame, item_col: str = "title", user_col: str = "user_id",
                  scores: tuple[str, ...] = POSITIVE_SCORES) -> DataFrame:
-    """(user_id, item) for every positive review; a null item becomes ''. Repeats kept."""
-    return positive_reviews(reviews, scores, user_col).select(
+    """(user_id, item) for every positive review by a named user; a null item becomes ''.
+    Repeats are kept."""
+    return positive_reviews(drop_anonymous(reviews, user_col), scores).select(
         F.col(user_col).alias("user_id"), F.coalesce(F.col(item_col), F.lit("")).alias("item"))
 
 
@@ -34,6 +38,10 @@ def user_baskets(pairs: DataFrame, min_items: int = 2) -> DataFrame:
     Item comparison is exact (case, spaces and Unicode as stored). ``collect_set`` is
     combined map-side, so repeated reviews are removed before the shuffle.
     """
-    return (pairs.groupBy("user_id")
-            .agg(F.array_sort(F.collect_set("item")).alias("items"))
-            .filter(F.size("items") >= min_items))
+    return min_basket_size(pairs.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("items")),
+                           min_items)
+
+
+def min_basket_size(baskets: DataFrame, min_items: int = 2) -> DataFrame:
+    """Baskets holding at least ``min_items`` distinct items."""
+    return baskets.filter(F.size("items") >= min_items)

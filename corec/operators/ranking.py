@@ -25,6 +25,15 @@ def ranked_neighbors(pair_counts: DataFrame) -> DataFrame:
                     F.transform("_ranked", lambda e: -e["neg"]).alias("counts")))
 
 
+def neighbor_weights(pair_counts: DataFrame) -> DataFrame:
+    """Per item, a map from each neighbor to its pair count: (item, weights).
+
+    Expects one row per (item, neighbor), as pair counting produces.
+    """
+    entries = F.collect_list(F.struct(F.col("neighbor"), F.col("pair_count")))
+    return pair_counts.groupBy("item").agg(F.map_from_entries(entries).alias("weights"))
+
+
 def rank_order():
     return [F.col("pair_count").desc(), F.col("neighbor").asc()]
 

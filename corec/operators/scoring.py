@@ -88,6 +88,43 @@ def score_lists(lists: DataFrame, baskets: DataFrame, list_cols: list[str],
         (F.col("_lw") * F.col("_bw")).alias("weight"))
 
 
+def normalize_titles(df: DataFrame, array_cols: list[str]) -> DataFrame:
+    """Remove all whitespace from every title of the given array columns; case is kept."""
+    return df.withColumns({c: F.transform(c, strip_whitespace) for c in array_cols})
+
+
+def count_hits(recs: Column, items: Column) -> Column:
+    """Size of the multiset intersection of two title arrays: each common title counts
+    as often as the smaller of its two multiplicities; order is ignored.
+
+    An array expression, linear in the basket per list entry: the direct form for one
+    list next to one basket. ``score_lists`` scores whole tables without pairing lists
+    with basket arrays.
+    """
+    def both(acc, x):
+        return acc + F.least(F.size(F.filter(recs, lambda y: y == x)), F.size(F.filter(items, lambda y: y == x)))
+    return F.aggregate(F.array_intersect(recs, items), F.lit(0).cast("bigint"), both)
+
+
+def singleton_credit(hits: Column, items: Column, max_size: int = 1) -> Column:
+    """One extra hit when the basket holds at most ``max_size`` titles."""
+    return hits + F.when(F.size(items) <= max_size, 1).otherwise(0)
+
+
+def join_truth(lists: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each list next to every basket of its reader, readers compared after trimming:
+    (user_id, seed_item, recs, items). Readers on one side only drop out."""
+    keyed_lists = lists.withColumn("_key", trimmed_user())
+    keyed_baskets = baskets.select(trimmed_user().alias("_key"), "items")
+    return keyed_lists.join(keyed_baskets, "_key").select("user_id", "seed_item", "recs", "items")
+
+
+def mean_hits(scores: DataFrame) -> DataFrame:
+    """The mean of ``hits`` over all rows, one row; no row for an empty input."""
+    return (scores.groupBy().agg(F.count(F.lit(1)).alias("_n"), F.avg("hits").cast("double").alias("mean_hits"))
+            .filter(F.col("_n") > 0).select("mean_hits"))
+
+
 def expand_weights(scored: DataFrame) -> DataFrame:
     """One row per scored list: repeat each row ``weight`` times and drop the weight."""
     return scored.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("weight").cast("int")))).drop("_rep", "weight")

@@ -36,6 +36,19 @@ def split_random(df: DataFrame, weights: tuple[float, float] = DEFAULT_WEIGHTS,
     return df.withColumn("side", F.when(F.rand(seed) < share, F.lit("train")).otherwise(F.lit("test")))
 
 
+def split_reviews(df: DataFrame, key_cols: list[str] | None = None,
+                  weights: tuple[float, float] = DEFAULT_WEIGHTS, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """(train, test): by the hash of ``key_cols``, or at random when no key is given."""
+    sided = split_by_key(df, key_cols, weights, seed) if key_cols else split_random(df, weights, seed)
+    return side(sided, "train"), side(sided, "test")
+
+
+def split_baskets(baskets: DataFrame, weights: tuple[float, float] = DEFAULT_WEIGHTS,
+                  seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """(train, test) baskets split by user, so whole readers are held out."""
+    return split_reviews(baskets, ["user_id"], weights, seed)
+
+
 def side(df: DataFrame, name: str) -> DataFrame:
     """The rows of one side, without the ``side`` column."""
     return df.filter(F.col("side") == name).drop("side")

@@ -264,3 +264,80 @@ AVERAGE_ACCURACY_SQL = f"WITH {_SCORES} SELECT avg(hits)::DOUBLE AS mean_hits FR
 HIT_RATE_SQL = (
     f"WITH {_SCORES} SELECT count(*) AS n_lists, avg(CASE WHEN hits >= 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS hit_rate "
     "FROM scores HAVING count(*) > 0")
+
+# ---- single stages -------------------------------------------------------------------
+
+SCAN_LINES_SQL = "SELECT value FROM review_lines"
+
+_SCANNED = (
+    "scanned AS (SELECT toks, rest, strpos(rest, '\"') = 0 AS quotes_balanced FROM "
+    f"(SELECT {_split('line')} AS toks, regexp_replace(line, '\"[^\"]*\"', '', 'g') AS rest FROM "
+    "(SELECT regexp_replace(value, '\\r$', '') AS line FROM review_lines)))")
+
+SCAN_REVIEWS_SQL = (
+    f"WITH {_SCANNED} SELECT " + ", ".join(
+        f"CASE WHEN quotes_balanced THEN nullif({_unquote(f'toks[{i + 1}]')}, '') END AS {c}" for i, c in enumerate(
+            ["book_id", "title", "price", "user_id", "profile_name", "helpfulness", "score", "review_time",
+             "summary", "review_text"]))
+    + ", CAST(length(rest) - length(replace(rest, ',', '')) + 1 AS INTEGER) AS n_fields, quotes_balanced FROM scanned")
+
+DROP_MALFORMED_SQL = (
+    "SELECT book_id, title, price, user_id, profile_name, helpfulness, score, review_time, summary, review_text "
+    f"FROM ({SCAN_REVIEWS_SQL}) WHERE n_fields >= 10 AND quotes_balanced")
+
+DROP_ANONYMOUS_SQL = "SELECT * FROM book_reviews WHERE user_id IS NOT NULL AND length(user_id) > 0"
+
+POSITIVE_REVIEWS_SQL = "SELECT * FROM book_reviews WHERE score IN ('4.0', '5.0')"
+
+INTERACTIONS_SQL = f"SELECT user_id, coalesce(title, '') AS item FROM book_reviews WHERE {_POSITIVE}"
+
+USER_BASKETS_SQL = f"WITH {_likes()} SELECT user_id, list_sort(list(item)) AS items FROM likes GROUP BY user_id"
+
+ITEM_PAIRS_SQL = (
+    f"WITH {_likes()} SELECT a.user_id, a.item, b.item AS neighbor FROM likes a JOIN likes b "
+    "ON a.user_id = b.user_id AND a.item <> b.item")
+
+NEIGHBOR_WEIGHTS_SQL = f"WITH {_likes()}, {_PAIRS} SELECT item, neighbor, pair_count AS weight FROM pairs"
+
+RANKED_NEIGHBORS_SQL = f"WITH {_likes()}, {_PAIRS}, {_MODEL} SELECT item, neighbors FROM model"
+
+TOP_K_NEIGHBORS_SQL = (
+    f"WITH {_likes()}, {_PAIRS}, {_RANKED} "
+    "SELECT item, neighbor, pair_count, CAST(rank AS BIGINT) AS rank FROM ranked WHERE rank <= 3")
+
+RECOMMEND_SQL = (
+    f"WITH {_likes()}, {_PAIRS}, {_RANKED}, "
+    "top AS (SELECT item, list(neighbor ORDER BY rank) AS recs FROM ranked WHERE rank <= 3 GROUP BY item) "
+    "SELECT r.user_id, coalesce(r.title, '') AS seed_item, t.recs FROM book_reviews r JOIN top t "
+    f"ON coalesce(r.title, '') = t.item WHERE {_POSITIVE.replace('user_id', 'r.user_id').replace('score', 'r.score')}")
+
+
+def _holdout_joined(min_items: int = 2) -> str:
+    base = _holdout().split(", truth AS")[0]
+    truth = (f"truth AS (SELECT user_id, list_sort(list(item)) AS items FROM likes GROUP BY user_id "
+             f"HAVING count(*) >= {min_items})")
+    joined = (f"joined AS (SELECT l.user_id, l.seed_item, l.recs, b.items FROM lists l JOIN truth b "
+              f"ON {_jtrim('l.user_id')} = {_jtrim('b.user_id')})")
+    return f"{base}, {truth}, {joined} "
+
+
+JOIN_TRUTH_SQL = _holdout_joined() + "SELECT user_id, seed_item, recs, items FROM joined"
+
+NORMALIZE_TITLES_SQL = _holdout_joined() + (
+    f"SELECT user_id, seed_item, list_transform(recs, lambda t: {_nows('t')}) AS recs, "
+    f"list_transform(items, lambda t: {_nows('t')}) AS items FROM joined")
+
+COUNT_HITS_SQL = _holdout_joined() + (
+    f"SELECT user_id, seed_item, list_transform(recs, lambda t: {_nows('t')}) AS recs, "
+    f"CAST({_hits('recs', 'items')} AS BIGINT) AS hits FROM joined")
+
+SINGLETON_CREDIT_SQL = _holdout_joined(1) + (
+    f"SELECT user_id, seed_item, list_transform(recs, lambda t: {_nows('t')}) AS recs, "
+    f"CAST({_hits('recs', 'items')} + CASE WHEN len(items) <= 1 THEN 1 ELSE 0 END AS BIGINT) AS hits FROM joined")
+
+MEAN_HITS_SQL = _holdout() + "SELECT avg(hits)::DOUBLE AS mean_hits FROM scored HAVING count(*) > 0"
+
+RECOMMENDATIONS_TEXT_IO_SQL = HOLDOUT_RECOMMENDATIONS_SQL.replace(
+    "SELECT user_id, seed_item, recs FROM lists", f"SELECT {_jtrim('user_id')} AS user_id, recs FROM lists")
+
+SCORES_TEXT_IO_SQL = f"WITH {_SCORES} SELECT hits FROM scores"

@@ -147,6 +147,20 @@ def rec_lines(recommendations: DataFrame) -> DataFrame:
     return recommendations.select(format_rec_line(F.col("user_id"), F.col("recs")).alias("value"))
 
 
+def parse_rec_lines(lines: DataFrame) -> DataFrame:
+    """Read recommendation lines into (user_id, recs) as written.
+
+    The line splits at its first ',' followed by a tab; lines without it are skipped. The
+    user is trimmed; titles after the first lose the one space after their comma.
+    """
+    user, rest = split_once(F.col("value"), ",\t")
+    tokens = split_outside_quotes(F.col("_rest"))
+    recs = F.transform(tokens, lambda t, i: unquote(F.when(i > 0, F.regexp_replace(t, "^ ", "")).otherwise(t)))
+    return (lines.select(user.alias("_user"), rest.alias("_rest"))
+            .filter(F.col("_rest").isNotNull())
+            .select(java_trim(F.col("_user")).alias("user_id"), recs.alias("recs")))
+
+
 def parse_rec_lines_for_scoring(lines: DataFrame) -> DataFrame:
     """Read recommendation lines as (user_key, recs) for scoring.
 

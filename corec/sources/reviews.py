@@ -50,6 +50,31 @@ def parse_review_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return parsed.select(*kept, *fields)
 
 
+def scan_reviews(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """The ten review fields of every line, with ``n_fields`` and ``quotes_balanced``.
+
+    ``n_fields`` counts the commas left after quoted runs are removed, plus one;
+    ``quotes_balanced`` is true when no quote is left over. Fields are unquoted; empty
+    fields, fields past the end of a short line and all fields of a line whose quotes do
+    not balance are null. A trailing carriage return is not part of the line.
+    """
+    scanned = (lines.select(drop_trailing_cr(F.col(value_col)).alias("_line"))
+               .withColumn("_tokens", split_outside_quotes(F.col("_line")))
+               .withColumn("_rest", F.regexp_replace(F.col("_line"), r'"[^"]*"', "")))
+    balanced = ~F.col("_rest").contains('"')
+    fields = [F.when(balanced & (unquote(F.get(F.col("_tokens"), i)) != ""), unquote(F.get(F.col("_tokens"), i)))
+              .alias(name) for i, name in enumerate(REVIEW_COLUMNS)]
+    return scanned.select(*fields, (count_char(F.col("_rest"), ",") + 1).cast("int").alias("n_fields"),
+                          balanced.alias("quotes_balanced"))
+
+
+def drop_malformed(scanned: DataFrame) -> DataFrame:
+    """Scanned reviews with at least ten fields and balanced quotes; extra fields were
+    already dropped by the scan."""
+    return (scanned.filter((F.col("n_fields") >= 10) & F.col("quotes_balanced"))
+            .drop("n_fields", "quotes_balanced"))
+
+
 def accepted_reviews(parsed: DataFrame) -> DataFrame:
     """Accepted lines as review rows with the ten text columns."""
     return parsed.filter(F.col("reject_reason").isNull()).select(*REVIEW_COLUMNS)
