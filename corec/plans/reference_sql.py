@@ -341,3 +341,25 @@ RECOMMENDATIONS_TEXT_IO_SQL = HOLDOUT_RECOMMENDATIONS_SQL.replace(
     "SELECT user_id, seed_item, recs FROM lists", f"SELECT {_jtrim('user_id')} AS user_id, recs FROM lists")
 
 SCORES_TEXT_IO_SQL = f"WITH {_SCORES} SELECT hits FROM scores"
+
+
+def _parsed_from(source: str, name: str) -> str:
+    return _PARSED.replace("parsed AS", f"{name} AS", 1).replace("FROM review_lines", f"FROM {source}")
+
+
+def _accepted_from(parsed: str, name: str) -> str:
+    return _ACCEPTED.replace("accepted AS", f"{name} AS", 1).replace("FROM parsed", f"FROM {parsed}")
+
+
+EVALUATE_CSV_HOLDOUT_SQL = (
+    "WITH sided AS (SELECT value, " + _bucket("value") + " < 70 AS is_train FROM review_lines), "
+    "train_lines AS (SELECT value FROM sided WHERE is_train), test_lines AS (SELECT value FROM sided WHERE NOT is_train), "
+    + _parsed_from("train_lines", "train_parsed") + ", " + _accepted_from("train_parsed", "train_rows") + ", "
+    + _parsed_from("test_lines", "test_parsed") + ", " + _accepted_from("test_parsed", "test_rows") + ", "
+    + _likes("train_rows") + ", " + _PAIRS + ", " + _RANKED + ", "
+    "top AS (SELECT item, list(neighbor ORDER BY rank) AS recs FROM ranked WHERE rank <= 3 GROUP BY item), "
+    "lists AS (SELECT r.user_id, coalesce(r.title, '') AS seed_item, t.recs FROM test_rows r JOIN top t "
+    f"ON coalesce(r.title, '') = t.item WHERE {_POSITIVE.replace('user_id', 'r.user_id').replace('score', 'r.score')}), "
+    "truth AS (SELECT user_id, list(item) AS items FROM likes GROUP BY user_id HAVING count(*) >= 2), "
+    f"scored AS (SELECT {_hits('l.recs', 'b.items')} + CASE WHEN len(b.items) <= 1 THEN 1 ELSE 0 END AS hits "
+    f"FROM lists l JOIN truth b ON {_jtrim('l.user_id')} = {_jtrim('b.user_id')}) " + _SUMMARY)
