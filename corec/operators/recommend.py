@@ -11,6 +11,15 @@ def seeds_from(interactions: DataFrame) -> DataFrame:
     return interactions.select("user_id", F.col("item").alias("seed_item"))
 
 
+def first_k(model: DataFrame, k: int = 3) -> DataFrame:
+    """The model cut to each item's first ``k`` neighbors: (item, neighbors).
+
+    A cut model is one short row per item, far smaller than the full lists; stored on its
+    own, the planner sees that size and can broadcast it to the seeds.
+    """
+    return model.select("item", F.slice("neighbors", 1, k).alias("neighbors"))
+
+
 def recommend(seeds: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
     """One list per seed whose item has a neighbor: (user_id, seed_item, recs).
 
@@ -18,10 +27,10 @@ def recommend(seeds: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
     of them when there are fewer. Repeated seeds give repeated lists, seeds of items
     outside the model give none, and items the reader already liked are not removed.
 
-    The model has one row per item and the seeds are as many as the reviews, so this is
-    an inner equi-join that adaptive execution turns into a broadcast once it has
-    measured the model side; past that size it stays a sort-merge join, with skewed
-    seed partitions (a very popular item) split across tasks.
+    The model has one row per item and the seeds are as many as the reviews. Given a
+    stored cut model (``first_k``), the planner broadcasts it when its measured size is
+    under the broadcast threshold; past that, the join stays sort-merge and adaptive
+    execution splits skewed seed partitions (a very popular item) across tasks.
     """
     lists = (model.select(F.col("item").alias("seed_item"), F.slice("neighbors", 1, k).alias("recs"))
              .filter(F.size("recs") > 0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import interactions, user_baskets
 from corec.operators.ranking import first_line_per_item, ranked_neighbors
-from corec.operators.recommend import recommend, seeds_from
+from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key
 from corec.plans.common import run_dir, stage
@@ -92,8 +92,8 @@ def recommend_from_csv_lines(spark: SparkSession, data_dir: str, out_dir: str |
     stored model; written in the recommendation text layout."""
     out = run_dir(spark, "recommend_from_csv_lines", out_dir)
     seeds = seeds_from(review_line_likes(read_lines(spark, data_dir, "review_lines")))
-    model = stored_model(read_lines(spark, data_dir, "model_lines"))
-    recs = stage(spark, recommend(seeds, model, k), f"{out}/recommendations")
+    top = stage(spark, first_k(stored_model(read_lines(spark, data_dir, "model_lines")), k), f"{out}/model_first_{k}")
+    recs = stage(spark, recommend(seeds, top, k), f"{out}/recommendations")
     write_text(rec_lines(recs), f"{out}/recommendations_text")
     return recs
 
@@ -131,7 +131,8 @@ def evaluate_csv_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
     test = stored.filter(F.col("side") == "test").select("value")
 
     baskets, model = train_model_from_lines(spark, train, out)
-    recs = stage(spark, recommend(seeds_from(review_line_likes(test)), model, k), f"{out}/recommendations")
+    top = stage(spark, first_k(model, k), f"{out}/model_first_{k}")
+    recs = stage(spark, recommend(seeds_from(review_line_likes(test)), top, k), f"{out}/recommendations")
     write_text(rec_lines(recs), f"{out}/recommendations_text")
 
     scored = stage(spark, score_lists(

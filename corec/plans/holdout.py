@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corec.operators.prepare import interactions, user_baskets
 from corec.operators.ranking import ranked_neighbors
-from corec.operators.recommend import recommend, seeds_from
+from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, per_user, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key, split_random
 from corec.plans.common import run_dir, stage
@@ -70,7 +70,8 @@ def train_holdout(spark: SparkSession, reviews: DataFrame, out: str) -> Holdout:
 def holdout_lists(spark: SparkSession, run: Holdout, k: int = 3) -> DataFrame:
     """Lists of up to ``k`` recommendations for every positive test review, stored."""
     seeds = seeds_from(interactions(run.test.select("user_id", "score", "title")))
-    recs = stage(spark, recommend(seeds, run.model, k), f"{run.out}/recommendations_k{k}")
+    top = stage(spark, first_k(run.model, k), f"{run.out}/model_first_{k}")
+    recs = stage(spark, recommend(seeds, top, k), f"{run.out}/recommendations_k{k}")
     write_text(rec_lines(recs), f"{run.out}/recommendations_k{k}_text")
     return recs
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import interactions
 from corec.operators.ranking import ranked_neighbors
-from corec.operators.recommend import recommend, seeds_from
+from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, score_lists
 from corec.operators.split import split_by_key
 from corec.plans.common import run_dir, stage
@@ -70,9 +70,8 @@ def recommend_from_model_file(spark: SparkSession, data_dir: str, out_dir: str |
     model file; written in the recommendation text layout."""
     out = run_dir(spark, "recommend_from_model_file", out_dir)
     reviews = read_reviews(spark, data_dir).select("user_id", "score", "title")
-    recs = stage(spark, recommend(seeds_from(interactions(reviews)),
-                                  stored_model(read_lines(spark, data_dir, "model_lines")), k),
-                 f"{out}/recommendations")
+    top = stage(spark, first_k(stored_model(read_lines(spark, data_dir, "model_lines")), k), f"{out}/model_first_{k}")
+    recs = stage(spark, recommend(seeds_from(interactions(reviews)), top, k), f"{out}/recommendations")
     write_text(rec_lines(recs), f"{out}/recommendations_text")
     return recs
 
