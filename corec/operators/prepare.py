@@ -35,11 +35,14 @@ def user_baskets(pairs: DataFrame, min_items: int = 2) -> DataFrame:
     """Per user, the distinct items sorted by code point; users with fewer than
     ``min_items`` distinct items have no basket.
 
-    Item comparison is exact (case, spaces and Unicode as stored). ``collect_set`` is
-    combined map-side, so repeated reviews are removed before the shuffle.
+    Item comparison is exact (case, spaces and Unicode as stored). (user, item) pairs
+    are made distinct first, in a shuffle keyed by both, so a very active reader's
+    repeats are removed across many tasks; the final per-user gather then sees each of
+    their titles once, however many reviews they wrote.
     """
-    return min_basket_size(pairs.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("items")),
-                           min_items)
+    distinct_likes = pairs.select("user_id", "item").distinct()
+    gathered = distinct_likes.groupBy("user_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return min_basket_size(gathered, min_items)
 
 
 def min_basket_size(baskets: DataFrame, min_items: int = 2) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corec.operators.pairs import coliked_pair_counts
-from corec.operators.prepare import interactions
+from corec.operators.prepare import interactions, user_baskets
 from corec.operators.ranking import ranked_neighbors
 from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, score_lists
@@ -141,9 +141,7 @@ def merge_baskets(stored_lines: DataFrame, reviews: DataFrame, min_items: int =
     titles; readers with fewer than ``min_items`` titles are dropped."""
     stored = parse_basket_lines(stored_lines).select("user_id", F.explode("titles").alias("item"))
     new = interactions(reviews.select("user_id", "score", "title"))
-    return (stored.unionByName(new).groupBy("user_id")
-            .agg(F.array_sort(F.collect_set("item")).alias("items"))
-            .filter(F.size("items") >= min_items))
+    return user_baskets(stored.unionByName(new), min_items)
 
 
 def upsert_user_baskets(spark: SparkSession, store: str, reviews: DataFrame) -> DataFrame:
