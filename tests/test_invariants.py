@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import user_baskets
 from corec.operators.ranking import ranked_neighbors, top_k_neighbors
+from corec.plans.holdout import evaluate_holdout, evaluate_k_sweep
 from corec.plans.model import liked_items, pair_counts_from
 from corec.sources.layouts import (
     basket_lines, model_lines, pair_count_lines, parse_basket_lines, parse_model_lines, parse_pair_lines,
@@ -61,3 +62,13 @@ def test_text_layouts_round_trip(spark):
 
     recs = spark.createDataFrame([("u1", ["Salt, Ash", "Dune"])], "user_id string, recs array<string>")
     assert [tuple(r) for r in parse_rec_lines_for_scoring(rec_lines(recs)).collect()] == [("u1", ["Salt,Ash", "Dune"])]
+
+
+def test_k_sweep_laws(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    sweep = sorted(evaluate_k_sweep(spark, folder, str(tmp_path / "a")).collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in sweep] == list(range(1, 11))
+    assert len({r["n_lists"] for r in sweep}) == 1
+    assert all(a["mean_hits"] <= b["mean_hits"] and a["hit_rate"] <= b["hit_rate"] for a, b in zip(sweep, sweep[1:]))
+    three = evaluate_holdout(spark, folder, str(tmp_path / "b")).first()
+    assert (sweep[2]["n_lists"], sweep[2]["mean_hits"], sweep[2]["hit_rate"]) == tuple(three)
