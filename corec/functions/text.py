@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # One field followed by its comma: runs of plain characters, quoted runs ("..."), and
 # an unclosed quote that runs to the end of the text. The text gets a trailing comma
-# before matching, so every field, the last one included, ends in a comma.
-FIELD_PATTERN = r'((?:[^,"]++|"[^"]*+"|"[^"]*(?=,\z))*+),'
+# before matching, so every field, the last one included, ends in a comma. Every
+# quantifier is possessive and every position starts a match, so the scan is linear in
+# the length of the line, however long the review text is.
+FIELD_PATTERN = r'((?:[^,"]++|"[^"]*+"|"(?:[^",]++|,(?!\z))*+)*+),'
 
 # Characters that Java's String.trim removes: every code point up to and including space.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"

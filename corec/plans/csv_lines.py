@@ -42,12 +42,17 @@ def ingest_review_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def review_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines have each outcome: the four reject reasons, then 'anonymous',
-    'not_positive' and 'positive'. All seven outcomes are always listed."""
+    'not_positive' and 'positive'. All seven outcomes are always listed.
+
+    One pass: a global aggregate of seven conditional counts, combined map-side, turned
+    into seven rows.
+    """
     parsed = parse_review_lines(read_lines(spark, data_dir, "review_lines"))
-    counts = parsed.select(line_outcome(parsed).alias("outcome")).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    all_outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return (all_outcomes.join(F.broadcast(counts), "outcome", "left")
-            .select("outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("lines")))
+    outcome = line_outcome(parsed)
+    counts = parsed.agg(*[F.count(F.when(outcome == name, 1)).alias(name) for name in OUTCOMES])
+    rows = F.array(*[F.struct(F.lit(name).alias("outcome"), F.col(name).cast("bigint").alias("lines"))
+                     for name in OUTCOMES])
+    return counts.select(F.inline(rows))
 
 
 def user_baskets_from_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,14 +39,16 @@ def parse_review_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
     parsed = (
         lines.withColumn("line", drop_trailing_cr(F.col(value_col)))
-        .withColumn("_tokens", split_outside_quotes(F.col("line")))
+        .withColumn("_tokens", F.when(count_char(F.col("line"), '"') % 2 == 0, split_outside_quotes(F.col("line"))))
         .withColumn("reject_reason", reason)
-        .withColumn("_fields", F.when(F.col("reject_reason").isNull(),
-                                      F.transform(F.slice(tokens, 1, 10), unquote)))
     )
+    # The first ten tokens are unquoted as one array; each field is then a cheap lookup,
+    # which keeps generated code small however many filters later read the fields.
+    parsed = parsed.withColumn("_fields", F.when(F.col("reject_reason").isNull(),
+                                                 F.transform(F.slice(F.col("_tokens"), 1, 10), unquote)))
     fields = [F.when(F.get(F.col("_fields"), i) != "", F.get(F.col("_fields"), i)).alias(name)
               for i, name in enumerate(REVIEW_COLUMNS)]
-    kept = [c for c in parsed.columns if c not in ("_fields", "_tokens") and c not in REVIEW_COLUMNS]
+    kept = [c for c in parsed.columns if c not in ("_tokens", "_fields") and c not in REVIEW_COLUMNS]
     return parsed.select(*kept, *fields)
 
 
