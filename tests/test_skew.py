@@ -6,6 +6,10 @@ import itertools
 from collections import Counter
 
 from corec.operators.pairs import coliked_pair_counts
+from corec.plans import reference_sql
+from corec.plans.model import fit_model
+from tests.conftest import duck_for, normalized
+from tests.helpers import review, write_lines, write_reviews
 
 
 def test_blocked_pairs_match_brute_force(spark):
@@ -23,3 +27,19 @@ def test_blocked_pairs_match_brute_force(spark):
         for a, c in itertools.permutations(sorted(items), 2):
             expected[(a, c)] += 1
     assert got == dict(expected)
+
+
+def test_fit_model_with_a_reader_beyond_one_block(spark, tmp_path):
+    # Made-up reviews: one reader likes 1,100 titles (more than one block), others few.
+    rows = [review(f"b{i}", f"Title {i:04d}", "AHOT", "5.0") for i in range(1100)]
+    rows += [review(f"b{i}", f"Title {i:04d}", f"U{i % 37}", "4.0") for i in range(0, 1100, 7)]
+    rows += [review("bx", "Title 0001", "AHOT", "5.0"), review("by", None, "U1", "5.0")]
+    folder = tmp_path / "data"
+    folder.mkdir()
+    write_reviews(str(folder), rows)
+    for name in ["review_lines", "basket_lines", "pair_lines", "model_lines", "rec_lines", "score_lines"]:
+        write_lines(str(folder), name, [])
+    folder = str(folder)
+    got = fit_model(spark, folder, out_dir=str(tmp_path / "out"))
+    expected = duck_for(folder).execute(reference_sql.FIT_MODEL_SQL).fetchall()
+    assert normalized(got.collect()) == normalized(expected)
