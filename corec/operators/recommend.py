@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corec.operators.prepare import interactions
+
 
 def seeds_from(interactions: DataFrame) -> DataFrame:
     """(user_id, seed_item) from positive (user_id, item) rows; repeats are kept."""
@@ -35,3 +37,11 @@ def recommend(seeds: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
     lists = (model.select(F.col("item").alias("seed_item"), F.slice("neighbors", 1, k).alias("recs"))
              .filter(F.size("recs") > 0))
     return seeds.join(lists, "seed_item").select("user_id", "seed_item", "recs")
+
+
+def recommend_from_reviews(reviews: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
+    """Lists for every positive review of any batch of reviews, from a model of
+    (item, neighbors): the seeds are (user_id, title) of reviews by a named reader scored
+    exactly '4.0' or '5.0'."""
+    likes = interactions(reviews.select("user_id", "score", "title"))
+    return recommend(seeds_from(likes), first_k(model, k), k)

@@ -143,3 +143,16 @@ def evaluate_k_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = N
                          LIST_COLUMNS, ks=list(ks))
     summary = stage(spark, summarize(scored, ["k"]), f"{run.out}/summary")
     return summary.select("k", "n_lists", "mean_hits", "hit_rate")
+
+
+def evaluate(reviews: DataFrame, k: int = 3, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42) -> DataFrame:
+    """The holdout evaluation of a reviews DataFrame as one lazy plan, storing nothing:
+    (n_lists, mean_hits, hit_rate), with train baskets as truth."""
+    split = split_by_key(reviews, REVIEW_COLUMNS, weights, seed)
+    train_likes = interactions(split.filter(F.col("side") == "train").select("user_id", "score", "title"))
+    test_likes = interactions(split.filter(F.col("side") == "test").select("user_id", "score", "title"))
+    model = ranked_neighbors(pair_counts_from(train_likes))
+    recs = recommend(seeds_from(test_likes), first_k(model, k), k)
+    scored = score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(user_baskets(train_likes)),
+                         LIST_COLUMNS)
+    return summarize(scored)

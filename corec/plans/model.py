@@ -28,6 +28,11 @@ def pair_counts_from(likes: DataFrame) -> DataFrame:
     return coliked_pair_counts(likes.select(F.col("user_id").alias("basket"), "item"))
 
 
+def fit(reviews: DataFrame, item_col: str = "title") -> DataFrame:
+    """The ranked model of a reviews DataFrame as one lazy plan: (item, neighbors, counts)."""
+    return ranked_neighbors(pair_counts_from(liked_items(reviews, item_col)))
+
+
 def build_user_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per reader, the distinct titles rated exactly '4.0' or '5.0', for readers with at
     least two; stored as a table and in the basket text layout."""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import user_baskets
 from corec.operators.ranking import ranked_neighbors, top_k_neighbors
-from corec.plans.holdout import evaluate_holdout, evaluate_k_sweep
-from corec.plans.model import liked_items, pair_counts_from
+from corec.operators.recommend import recommend_from_reviews
+from corec.plans.holdout import evaluate, evaluate_holdout, evaluate_k_sweep
+from corec.plans.model import fit, fit_model, liked_items, pair_counts_from
 from corec.sources.layouts import (
     basket_lines, model_lines, pair_count_lines, parse_basket_lines, parse_model_lines, parse_pair_lines,
     parse_rec_lines_for_scoring, rec_lines,
@@ -72,3 +73,13 @@ def test_k_sweep_laws(spark, data_root, tmp_path):
     assert all(a["mean_hits"] <= b["mean_hits"] and a["hit_rate"] <= b["hit_rate"] for a, b in zip(sweep, sweep[1:]))
     three = evaluate_holdout(spark, folder, str(tmp_path / "b")).first()
     assert (sweep[2]["n_lists"], sweep[2]["mean_hits"], sweep[2]["hit_rate"]) == tuple(three)
+
+
+def test_lazy_chains_equal_the_stored_jobs(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    reviews = read_reviews(spark, folder)
+    assert tuple(evaluate(reviews).first()) == tuple(evaluate_holdout(spark, folder, str(tmp_path / "e")).first())
+    model = fit(reviews)
+    assert sorted(map(repr, model.collect())) == sorted(map(repr, fit_model(spark, folder, str(tmp_path / "f")).collect()))
+    recs = recommend_from_reviews(reviews, model)
+    assert recs.count() == recs.join(model.withColumnRenamed("item", "seed_item"), "seed_item").count()
