@@ -6,8 +6,6 @@ The state of a reader is the sorted list of titles they liked so far.
 
 from __future__ import annotations
 
-import itertools
-
 import pandas as pd
 
 TITLES_STATE = "titles array<string>"
@@ -33,14 +31,10 @@ def basket_updates(key, batches, state):
             yield pd.DataFrame({"user_id": [key[0]], "items": [titles], "n_items": [len(titles)]})
 
 
-def pair_deltas(key, batches, state):
-    """Emit +1 for every ordered pair a reader's new titles create: new with old in both
-    directions, and new with new."""
+def title_changes(key, batches, state):
+    """Emit a reader's titles new in this batch and the titles they had before, when the
+    batch brings at least one new title."""
     old, new = merge_titles(state, batches)
     if new:
         state.update((sorted(old + new),))
-        pairs = [(a, b) for a in new for b in old] + [(b, a) for a in new for b in old]
-        pairs += [(a, b) for a, b in itertools.permutations(new, 2)]
-        if pairs:
-            items, neighbors = zip(*pairs)
-            yield pd.DataFrame({"item": list(items), "neighbor": list(neighbors), "delta": [1] * len(pairs)})
+        yield pd.DataFrame({"user_id": [key[0]], "new": [new], "old": [old]})

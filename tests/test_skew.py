@@ -8,6 +8,7 @@ from collections import Counter
 from corec.operators.pairs import coliked_pair_counts
 from corec.plans import reference_sql
 from corec.plans.model import fit_model
+from corec.streaming.jobs import new_pair_deltas
 from tests.conftest import duck_for, normalized
 from tests.helpers import review, write_lines, write_reviews
 
@@ -43,3 +44,18 @@ def test_fit_model_with_a_reader_beyond_one_block(spark, tmp_path):
     got = fit_model(spark, folder, out_dir=str(tmp_path / "out"))
     expected = duck_for(folder).execute(reference_sql.FIT_MODEL_SQL).fetchall()
     assert normalized(got.collect()) == normalized(expected)
+
+
+def test_streamed_pair_deltas_spread_a_large_reader(spark):
+    old = [f"o{i}" for i in range(30)]
+    new = [f"n{i}" for i in range(12)]
+    changes = spark.createDataFrame([("hot", new, old), ("u1", ["x"], []), ("u2", ["y", "z"], ["x"])],
+                                    "user_id string, new array<string>, old array<string>")
+    got = {(r["item"], r["neighbor"]): r["delta"] for r in new_pair_deltas(changes, block_size=5).collect()}
+    expected = Counter()
+    for news, olds in ((new, old), (["x"], []), (["y", "z"], ["x"])):
+        everyone = news + olds
+        for a, b in itertools.permutations(everyone, 2):
+            if a in news or b in news:
+                expected[(a, b)] += 1
+    assert got == dict(expected)
