@@ -125,6 +125,15 @@ def mean_hits(scores: DataFrame) -> DataFrame:
             .filter(F.col("_n") > 0).select("mean_hits"))
 
 
+def list_hit_rate(scores: DataFrame) -> DataFrame:
+    """n_lists and the share of rows whose ``hits`` is at least one; no row for an empty
+    input. The one-or-zero view of accuracy: it never exceeds the mean of the hits."""
+    return (scores.groupBy()
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_lists"),
+                 F.avg(F.when(F.col("hits") >= 1, 1.0).otherwise(0.0)).alias("hit_rate"))
+            .filter(F.col("n_lists") > 0))
+
+
 def expand_weights(scored: DataFrame) -> DataFrame:
     """One row per scored list: repeat each row ``weight`` times and drop the weight."""
     return scored.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("weight").cast("int")))).drop("_rep", "weight")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.operators.pairs import coliked_pair_counts, item_pairs
+from corec.operators.pairs import item_pairs
 from corec.operators.prepare import drop_anonymous, interactions, min_basket_size, positive_reviews, user_baskets
 from corec.operators.ranking import neighbor_weights, ranked_neighbors, top_k_lists, top_k_neighbors
 from corec.operators.recommend import recommend, seeds_from

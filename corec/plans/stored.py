@@ -13,7 +13,7 @@ from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import interactions, user_baskets
 from corec.operators.ranking import ranked_neighbors
 from corec.operators.recommend import first_k, recommend, seeds_from
-from corec.operators.scoring import expand_weights, score_lists
+from corec.operators.scoring import expand_weights, list_hit_rate, mean_hits, score_lists
 from corec.operators.split import split_by_key
 from corec.plans.common import run_dir, stage
 from corec.plans.csv_lines import stored_model
@@ -88,6 +88,7 @@ def score_recommendation_file(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-list hit counts from the stored score lines; a bad line fails the job."""
     return parse_score_lines(read_lines(spark, data_dir, "score_lines"))
 
 
@@ -95,20 +96,14 @@ def average_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The mean of stored per-list hit counts, written as one bare number. A line that is
     not a whole number fails the job; no lines give no row."""
     out = run_dir(spark, "average_accuracy", out_dir)
-    summary = stage(spark, stored_scores(spark, data_dir).groupBy()
-                    .agg(F.count(F.lit(1)).alias("n"), F.avg("hits").alias("mean_hits"))
-                    .filter(F.col("n") > 0).select("mean_hits"), f"{out}/summary")
+    summary = stage(spark, mean_hits(stored_scores(spark, data_dir)), f"{out}/summary")
     write_summary(summary, "mean_hits", f"{out}/mean_hits")
     return summary
 
 
 def hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of stored lists with at least one hit, with the number of lists."""
-    scores = stored_scores(spark, data_dir)
-    return (scores.groupBy()
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_lists"),
-                 F.avg(F.when(F.col("hits") >= 1, 1.0).otherwise(0.0)).alias("hit_rate"))
-            .filter(F.col("n_lists") > 0))
+    return list_hit_rate(stored_scores(spark, data_dir))
 
 
 def split_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import user_baskets
 from corec.operators.ranking import ranked_neighbors, top_k_neighbors
 from corec.operators.recommend import recommend_from_reviews
