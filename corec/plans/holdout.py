@@ -77,10 +77,13 @@ def holdout_lists(spark: SparkSession, run: Holdout, k: int = 3) -> DataFrame:
 
 
 def truth_from(baskets: DataFrame) -> DataFrame:
+    """Baskets as scoring truth: (user_key, titles), the user trimmed."""
     return baskets.select(trimmed_user().alias("user_key"), F.col("items").alias("titles"))
 
 
 def scored_holdout(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> tuple[Holdout, DataFrame]:
+    """Train, recommend and score one holdout run; per-list hits are stored as a weighted
+    table and as score lines."""
     run = train_holdout(spark, read_reviews(spark, data_dir), run_dir(spark, job, out_dir))
     recs = holdout_lists(spark, run)
     scored = stage(spark, score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(run.train_baskets),
