@@ -116,46 +116,60 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return summary
 
 
-def hits_per_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reader of the holdout evaluation: lists received, total hits, and whether any
-    list hit."""
-    _, scored = scored_holdout(spark, data_dir, "hits_per_user", out_dir)
-    return per_user(scored)
+    list hit. One lazy plan; nothing is stored."""
+    return per_user(lazy_scores(lazy_holdout(read_reviews(spark, data_dir))))
 
 
-def evaluate_against_test_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_against_test_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout lists scored against each reader's test basket (distinct positive test
-    titles, at least two) instead of the train basket; no extra hit."""
-    run = train_holdout(spark, read_reviews(spark, data_dir),
-                        run_dir(spark, "evaluate_against_test_baskets", out_dir))
-    recs = holdout_lists(spark, run)
-    test_baskets = stage(spark, user_baskets(interactions(run.test.select("user_id", "score", "title"))),
-                         f"{run.out}/test_baskets")
-    scored = score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(test_baskets), LIST_COLUMNS,
-                         extra_hit_max_size=None)
-    return stage(spark, summarize(scored), f"{run.out}/summary")
+    titles, at least two) instead of the train basket; no extra hit. One lazy plan."""
+    return summarize(lazy_scores(lazy_holdout(read_reviews(spark, data_dir)), truth="test"))
 
 
-def evaluate_k_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     ks: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
+def evaluate_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
     """The holdout evaluation for every list length in ``ks``: (k, n_lists, mean_hits,
-    hit_rate). Lists are computed once at the largest length and scored per prefix."""
-    run = train_holdout(spark, read_reviews(spark, data_dir), run_dir(spark, "evaluate_k_sweep", out_dir))
-    recs = holdout_lists(spark, run, max(ks))
-    scored = score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(run.train_baskets),
-                         LIST_COLUMNS, ks=list(ks))
-    summary = stage(spark, summarize(scored, ["k"]), f"{run.out}/summary")
-    return summary.select("k", "n_lists", "mean_hits", "hit_rate")
+    hit_rate). Lists are made once at the largest length and scored per prefix, in one
+    lazy plan."""
+    run = lazy_holdout(read_reviews(spark, data_dir), max(ks))
+    return summarize(lazy_scores(run, ks=list(ks)), ["k"]).select("k", "n_lists", "mean_hits", "hit_rate")
+
+
+@dataclass
+class LazyHoldout:
+    """One holdout run as lazy plans, nothing stored: likes of each side, the model and
+    the lists."""
+    train_likes: DataFrame
+    test_likes: DataFrame
+    model: DataFrame
+    lists: DataFrame
+
+
+def lazy_holdout(reviews: DataFrame, k: int = 3, weights: tuple[float, float] = (0.7, 0.3),
+                 seed: int = 42) -> LazyHoldout:
+    """Split, fit on train and recommend for positive test reviews, as one lazy plan.
+
+    Only the columns the split key and the likes need are read; each side keeps three.
+    """
+    split = split_by_key(reviews, REVIEW_COLUMNS, weights, seed).select("user_id", "score", "title", "side")
+    train_likes = interactions(split.filter(F.col("side") == "train"))
+    test_likes = interactions(split.filter(F.col("side") == "test"))
+    model = ranked_neighbors(pair_counts_from(train_likes))
+    lists = recommend(seeds_from(test_likes), first_k(model, k), k)
+    return LazyHoldout(train_likes, test_likes, model, lists)
+
+
+def lazy_scores(run: LazyHoldout, truth: str = "train", ks: list[int] | None = None) -> DataFrame:
+    """Weighted per-list scores of a lazy run against train baskets (with the one-title
+    credit) or test baskets (without it)."""
+    likes = run.train_likes if truth == "train" else run.test_likes
+    extra = 1 if truth == "train" else None
+    return score_lists(run.lists.withColumn("user_key", trimmed_user()), truth_from(user_baskets(likes)),
+                       LIST_COLUMNS, extra_hit_max_size=extra, ks=ks)
 
 
 def evaluate(reviews: DataFrame, k: int = 3, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42) -> DataFrame:
     """The holdout evaluation of a reviews DataFrame as one lazy plan, storing nothing:
     (n_lists, mean_hits, hit_rate), with train baskets as truth."""
-    split = split_by_key(reviews, REVIEW_COLUMNS, weights, seed)
-    train_likes = interactions(split.filter(F.col("side") == "train").select("user_id", "score", "title"))
-    test_likes = interactions(split.filter(F.col("side") == "test").select("user_id", "score", "title"))
-    model = ranked_neighbors(pair_counts_from(train_likes))
-    recs = recommend(seeds_from(test_likes), first_k(model, k), k)
-    scored = score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(user_baskets(train_likes)),
-                         LIST_COLUMNS)
-    return summarize(scored)
+    return summarize(lazy_scores(lazy_holdout(reviews, k, weights, seed)))

@@ -15,8 +15,8 @@ from corec.operators.ranking import neighbor_weights, ranked_neighbors, top_k_li
 from corec.operators.recommend import recommend, seeds_from
 from corec.operators.scoring import count_hits, join_truth, mean_hits, normalize_titles, singleton_credit
 from corec.operators.split import split_reviews
-from corec.plans.common import run_dir, stage
-from corec.plans.holdout import holdout_lists, train_holdout
+from corec.plans.common import run_dir
+from corec.plans.holdout import holdout_lists, lazy_holdout, train_holdout
 from corec.plans.model import liked_items, pair_counts_from
 from corec.sources.layouts import (
     basket_lines, model_lines, pair_count_lines, parse_basket_lines, parse_model_lines, parse_pair_lines,
@@ -178,43 +178,39 @@ def write_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # ---- scoring steps -------------------------------------------------------------------
 
-def _holdout_truth(spark: SparkSession, data_dir: str, job: str, min_items: int = 2) -> DataFrame:
-    run = train_holdout(spark, read_reviews(spark, data_dir), run_dir(spark, job, None))
-    recs = holdout_lists(spark, run)
-    baskets = run.train_baskets
-    if min_items != 2:
-        likes = interactions(run.train.select("user_id", "score", "title"))
-        baskets = stage(spark, user_baskets(likes, min_items), f"{run.out}/train_baskets_min{min_items}")
-    return join_truth(recs, baskets)
+def _holdout_truth(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
+    """Holdout lists next to their reader's train basket, as one lazy plan."""
+    run = lazy_holdout(read_reviews(spark, data_dir))
+    return join_truth(run.lists, user_baskets(run.train_likes, min_items))
 
 
 def join_truth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout lists next to their reader's train basket: (user_id, seed_item, recs, items)."""
-    return _holdout_truth(spark, data_dir, "join_truth")
+    return _holdout_truth(spark, data_dir)
 
 
 def normalize_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined lists and baskets with all whitespace removed from every title."""
-    return normalize_titles(_holdout_truth(spark, data_dir, "normalize_titles"), ["recs", "items"])
+    return normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
 
 
 def count_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per joined list, the multiset overlap of normalized recs and basket:
     (user_id, seed_item, recs, hits)."""
-    joined = normalize_titles(_holdout_truth(spark, data_dir, "count_hits"), ["recs", "items"])
+    joined = normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
     return joined.select("user_id", "seed_item", "recs", count_hits(F.col("recs"), F.col("items")).alias("hits"))
 
 
 def singleton_credit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with one extra for baskets of at most one title, against train baskets that
     keep one-title readers: (user_id, seed_item, recs, hits)."""
-    joined = normalize_titles(_holdout_truth(spark, data_dir, "singleton_credit", min_items=1), ["recs", "items"])
+    joined = normalize_titles(_holdout_truth(spark, data_dir, min_items=1), ["recs", "items"])
     hits = count_hits(F.col("recs"), F.col("items"))
     return joined.select("user_id", "seed_item", "recs", singleton_credit(hits, F.col("items")).alias("hits"))
 
 
 def mean_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean hits per holdout list, computed from the per-list hit counts."""
-    joined = normalize_titles(_holdout_truth(spark, data_dir, "mean_hits"), ["recs", "items"])
+    joined = normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
     hits = singleton_credit(count_hits(F.col("recs"), F.col("items")), F.col("items"))
     return mean_hits(joined.select(hits.alias("hits")))

@@ -66,7 +66,7 @@ def test_text_layouts_round_trip(spark):
 
 def test_k_sweep_laws(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
-    sweep = sorted(evaluate_k_sweep(spark, folder, str(tmp_path / "a")).collect(), key=lambda r: r["k"])
+    sweep = sorted(evaluate_k_sweep(spark, folder).collect(), key=lambda r: r["k"])
     assert [r["k"] for r in sweep] == list(range(1, 11))
     assert len({r["n_lists"] for r in sweep}) == 1
     assert all(a["mean_hits"] <= b["mean_hits"] and a["hit_rate"] <= b["hit_rate"] for a, b in zip(sweep, sweep[1:]))
