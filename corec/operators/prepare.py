@@ -24,11 +24,11 @@ def positive_reviews(reviews: DataFrame, scores: tuple[str, ...] = POSITIVE_SCOR
 
 
 def interactions(reviews: DataFrame, item_col: str = "title", user_col: str = "user_id",
-                 scores: tuple[str, ...] = POSITIVE_SCORES) -> DataFrame:
+                 scores: tuple[str, ...] = POSITIVE_SCORES, keep: tuple[str, ...] = ()) -> DataFrame:
     """(user_id, item) for every positive review by a named user; a null item becomes ''.
-    Repeats are kept."""
+    Repeats are kept, and so are the columns named in ``keep``."""
     return positive_reviews(drop_anonymous(reviews, user_col), scores).select(
-        F.col(user_col).alias("user_id"), F.coalesce(F.col(item_col), F.lit("")).alias("item"))
+        F.col(user_col).alias("user_id"), F.coalesce(F.col(item_col), F.lit("")).alias("item"), *keep)
 
 
 def user_baskets(pairs: DataFrame, min_items: int = 2) -> DataFrame:

@@ -148,13 +148,17 @@ class LazyHoldout:
 
 def lazy_holdout(reviews: DataFrame, k: int = 3, weights: tuple[float, float] = (0.7, 0.3),
                  seed: int = 42) -> LazyHoldout:
-    """Split, fit on train and recommend for positive test reviews, as one lazy plan.
+    """Split, fit on train and recommend for positive test reviews, storing nothing but
+    the likes.
 
-    Only the columns the split key and the likes need are read; each side keeps three.
+    Every row is hashed once; only positive (user_id, item, side) rows are kept and
+    checkpointed to the shared checkpoint folder, so the train and test branches both
+    read that small table instead of rescanning and rehashing the reviews.
     """
-    split = split_by_key(reviews, REVIEW_COLUMNS, weights, seed).select("user_id", "score", "title", "side")
-    train_likes = interactions(split.filter(F.col("side") == "train"))
-    test_likes = interactions(split.filter(F.col("side") == "test"))
+    split = split_by_key(reviews, REVIEW_COLUMNS, weights, seed)
+    likes = interactions(split.select("user_id", "score", "title", "side"), keep=("side",)).checkpoint()
+    train_likes = likes.filter(F.col("side") == "train").drop("side")
+    test_likes = likes.filter(F.col("side") == "test").drop("side")
     model = ranked_neighbors(pair_counts_from(train_likes))
     lists = recommend(seeds_from(test_likes), first_k(model, k), k)
     return LazyHoldout(train_likes, test_likes, model, lists)
