@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r'((?:[^,"]++|"[^"]*+"|"(?:[^",]++|,(?!\z))*+)*+),'
 
 # Characters that Java's String.trim removes: every code point up to and including space.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def split_outside_quotes(text: Column) -> Column:

@@ -183,7 +183,7 @@ def score_lines(scores: DataFrame) -> DataFrame:
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
     """Read score lines into ``hits``; a line that is not a whole number fails the job."""
-    text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.col("value"), r"^\s+|\s+\z", "")
     hits = F.when(text.rlike(_WHOLE_NUMBER), text.cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit("score line is not a whole number: "), F.col("value"))))
     return lines.select(hits.cast("bigint").alias("hits"))
