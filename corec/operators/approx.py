@@ -8,6 +8,11 @@ the item supports and at least n to T, at most ``1 / phi`` items pass, a proven
 that makes the pruned item list safe to broadcast. Pairs of those items are then counted
 exactly; pairs of other items are never generated.
 
+``approx_top_k`` uses those estimates only to propose candidates: each item's best
+``candidates`` neighbors by estimate are then counted exactly, by meeting the item's
+baskets with each candidate's baskets, which is linear in the memberships, and the top k
+are ranked by the exact counts.
+
 ``sampled_pair_counts`` estimates all pair counts with bounded work per basket. A basket
 of n items contributes every pair exactly when n(n-1)/2 <= ``pair_budget``; beyond that
 each of its items is kept with probability q = sqrt(pair_budget) / n, decided by a seeded
@@ -24,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corec.operators.pairs import DEFAULT_BLOCK_SIZE, mirror_pairs, unordered_pair_counts
+from corec.operators.ranking import top_k_neighbors
 
 
 def basket_sizes(memberships: DataFrame) -> DataFrame:
@@ -66,3 +72,26 @@ def sampled_pair_counts(memberships: DataFrame, pair_budget: int = 10_000, seed:
     weighted = sampled.select("basket", "item", (1.0 / (F.col("q") * F.col("q"))).alias("w"))
     counts = unordered_pair_counts(weighted, "basket", block_size, weight_col="w")
     return mirror_pairs(counts).select("item", "neighbor", F.round("pair_count").cast("bigint").alias("est_count"))
+
+
+def candidate_pair_counts(memberships: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exact (item, neighbor, pair_count) for the given (item, neighbor) candidates.
+
+    Each (basket, item) meets the item's candidates, and a semi-join keeps the rows whose
+    basket also holds the neighbor. Work is the memberships times the candidates per
+    item, with no pair enumeration inside baskets.
+    """
+    distinct_items = memberships.select("basket", "item").distinct()
+    expanded = distinct_items.join(candidates, "item")
+    holders = distinct_items.select("basket", F.col("item").alias("neighbor"))
+    both = expanded.join(holders, ["basket", "neighbor"], "left_semi")
+    return both.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("pair_count"))
+
+
+def approx_top_k(memberships: DataFrame, k: int = 3, candidates: int = 20, pair_budget: int = 10_000,
+                 seed: int = 42) -> DataFrame:
+    """Per item, its top ``k`` neighbors among the ``candidates`` best by sampled estimate,
+    ranked by exact count: (item, neighbor, pair_count, rank)."""
+    estimates = sampled_pair_counts(memberships, pair_budget, seed).withColumnRenamed("est_count", "pair_count")
+    proposed = top_k_neighbors(estimates, candidates).select("item", "neighbor")
+    return top_k_neighbors(candidate_pair_counts(memberships, proposed), k)

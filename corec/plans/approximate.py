@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.operators.approx import frequent_pairs, sampled_pair_counts
-from corec.operators.ranking import top_k_neighbors
+from corec.operators.approx import approx_top_k, frequent_pairs
 from corec.plans.model import liked_items
 from corec.sources.tables import read_reviews
 
@@ -22,12 +21,14 @@ def frequent_title_pairs_approx(spark: SparkSession, data_dir: str, phi: float =
     return frequent_pairs(_memberships(spark, data_dir), phi)
 
 
-def approx_top3_neighbors(spark: SparkSession, data_dir: str, k: int = 3, pair_budget: int = 10_000) -> DataFrame:
-    """Estimated top ``k`` co-liked titles per title: (item, neighbor, est_count, rank).
+def approx_top3_neighbors(spark: SparkSession, data_dir: str, k: int = 3, candidates: int = 20,
+                          pair_budget: int = 10_000) -> DataFrame:
+    """Top ``k`` co-liked titles per title: (item, neighbor, est_count, rank).
 
     Readers whose baskets hold more than about sqrt(2 * pair_budget) titles contribute a
-    weighted sample of their pairs; all other readers are counted exactly.
+    weighted sample of their pairs to propose each title's ``candidates`` best neighbors;
+    those candidates are then counted exactly, so est_count is a true pair count and only
+    the choice of candidates is approximate.
     """
-    estimates = sampled_pair_counts(_memberships(spark, data_dir), pair_budget)
-    ranked = top_k_neighbors(estimates.withColumnRenamed("est_count", "pair_count"), k)
-    return ranked.select("item", "neighbor", F.col("pair_count").alias("est_count"), F.col("rank").cast("int"))
+    top = approx_top_k(_memberships(spark, data_dir), k, candidates, pair_budget)
+    return top.select("item", "neighbor", F.col("pair_count").alias("est_count"), F.col("rank").cast("int"))

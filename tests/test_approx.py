@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corec.operators.approx import frequent_pairs, sampled_pair_counts
+from corec.operators.approx import approx_top_k, frequent_pairs, sampled_pair_counts
+from corec.operators.pairs import coliked_pair_counts
+from corec.operators.ranking import top_k_neighbors
 from corec.plans import approximate, model
 
 
@@ -33,3 +35,16 @@ def test_large_basket_estimate_is_close(spark):
     est = sampled_pair_counts(df, pair_budget=2_000)
     total = est.groupBy().sum("est_count").first()[0]
     assert abs(total - 3 * 400 * 399) / (3 * 400 * 399) < 0.25
+
+
+def test_approx_top_k_reports_exact_counts(spark):
+    # Made-up likes: a reader with 300 titles (sampled) and many small baskets (exact).
+    rows = [("hot", f"t{i}") for i in range(300)]
+    rows += [(f"u{j}", f"t{(j * 13 + k) % 320}") for j in range(200) for k in range(4)]
+    df = spark.createDataFrame(rows, "basket string, item string")
+    exact = {(r["item"], r["neighbor"]): r["pair_count"] for r in coliked_pair_counts(df).collect()}
+    approx = approx_top_k(df, k=3, candidates=10, pair_budget=2_000).collect()
+    assert approx and all(exact[(r["item"], r["neighbor"])] == r["pair_count"] for r in approx)
+    small = df.filter("basket != 'hot'")
+    expected = sorted(map(tuple, top_k_neighbors(coliked_pair_counts(small), 3).collect()))
+    assert sorted(map(tuple, approx_top_k(small, k=3, candidates=10, pair_budget=2_000).collect())) == expected
