@@ -1,11 +1,14 @@
-"""One very large basket: the blocked pair join spreads it and still counts exactly."""
+"""Hot keys: a very large basket and a very popular title are spread over tasks and still give exact results."""
 
 from __future__ import annotations
 
 import itertools
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from corec.operators.pairs import coliked_pair_counts
+from corec.operators.recommend import recommend
 from corec.plans import reference_sql
 from corec.plans.model import fit_model
 from corec.streaming.jobs import new_pair_deltas
@@ -59,3 +62,37 @@ def test_streamed_pair_deltas_spread_a_large_reader(spark):
             if a in news or b in news:
                 expected[(a, b)] += 1
     assert got == dict(expected)
+
+
+def test_recommend_splits_a_hot_title_without_broadcast(spark):
+    # Made-up seeds: one title holds a third of them; the model is not broadcast.
+    ids = spark.range(30000)
+    seeds = ids.select(F.concat(F.lit("u"), (F.col("id") % 5000).cast("string")).alias("user_id"),
+                       F.when(F.col("id") % 3 == 0, F.lit("Hot"))
+                       .otherwise(F.concat(F.lit("T"), (F.col("id") % 2000).cast("string"))).alias("seed_item"))
+    model = (spark.range(2000).select(F.concat(F.lit("T"), F.col("id").cast("string")).alias("item"))
+             .unionByName(spark.range(1).select(F.lit("Hot").alias("item")))
+             .withColumn("neighbors", F.array(F.lit("A"), F.lit("B"), F.lit("C"), F.lit("D"))))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        recs = recommend(seeds, model, 3)
+        rows = recs.collect()
+        plan = recs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(rows) == 30000 and sum(1 for r in rows if r["seed_item"] == "Hot") == 10000
+    assert all(len(r["recs"]) == 3 for r in rows)
