@@ -20,11 +20,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "corec",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "corec",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """Create (or reuse) a session with the recommended settings.
+
+    ``master`` and ``shuffle_partitions`` are left to the launcher (spark-submit, the
+    cluster's defaults) unless given, as for a local run.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
