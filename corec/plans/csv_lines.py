@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from corec.operators.pairs import coliked_pair_counts
 from corec.operators.prepare import interactions, user_baskets
-from corec.operators.ranking import first_line_per_item, ranked_neighbors
+from corec.operators.ranking import ranked_neighbors
 from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key
-from corec.plans.common import run_dir, stage
-from corec.sources.layouts import basket_lines, model_lines, pair_count_lines, parse_model_lines, rec_lines, score_lines
+from corec.plans.common import run_dir, stage, stored_model
+from corec.sources.layouts import basket_lines, model_lines, pair_count_lines, rec_lines, score_lines
 from corec.sources.reviews import OUTCOMES, accepted_reviews, line_outcome, parse_review_lines, rejected_lines
 from corec.sources.sinks import write_summary, write_table, write_text
-from corec.sources.tables import REVIEW_COLUMNS, read_lines, with_line_order
+from corec.sources.tables import REVIEW_COLUMNS, read_lines
 
 
 def review_line_likes(lines: DataFrame) -> DataFrame:
@@ -86,12 +86,6 @@ def fit_model_from_csv_lines(spark: SparkSession, data_dir: str, out_dir: str |
     return model
 
 
-def stored_model(model_text: DataFrame) -> DataFrame:
-    """(item, neighbors) from neighbor-list lines; a title on several lines takes the
-    line first in text order."""
-    return first_line_per_item(parse_model_lines(with_line_order(model_text)))
-
-
 def recommend_from_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
     """For every valid positive review line, the first ``k`` neighbors of its title in a
     stored model; written in the recommendation text layout."""

@@ -15,8 +15,7 @@ from corec.operators.ranking import ranked_neighbors
 from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, list_hit_rate, mean_hits, score_lists
 from corec.operators.split import split_by_key
-from corec.plans.common import run_dir, stage
-from corec.plans.csv_lines import stored_model
+from corec.plans.common import run_dir, stage, stored_model
 from corec.sources.layouts import (
     basket_lines, format_basket_line, model_lines, pair_count_lines, parse_basket_lines, parse_basket_lines_for_scoring,
     parse_rec_lines_for_scoring, parse_score_lines, rec_lines, score_lines, stored_pair_counts,
@@ -27,7 +26,11 @@ from corec.sources.tables import read_lines, read_reviews
 
 def basket_file_memberships(basket_text: DataFrame) -> DataFrame:
     """(basket, item) from basket lines: every kept line is its own basket, even when a
-    user has several lines or a line repeats."""
+    user has several lines or a line repeats.
+
+    A line's basket id is its position in the scan, taken before any shuffle, so a
+    re-run task over the same file split assigns the same ids.
+    """
     baskets = parse_basket_lines(basket_text).withColumn("basket", F.monotonically_increasing_id())
     return baskets.select("basket", F.explode("titles").alias("item"))
 
