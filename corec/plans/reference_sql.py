@@ -363,3 +363,28 @@ EVALUATE_CSV_HOLDOUT_SQL = (
     "truth AS (SELECT user_id, list(item) AS items FROM likes GROUP BY user_id HAVING count(*) >= 2), "
     f"scored AS (SELECT {_hits('l.recs', 'b.items')} + CASE WHEN len(b.items) <= 1 THEN 1 ELSE 0 END AS hits "
     f"FROM lists l JOIN truth b ON {_jtrim('l.user_id')} = {_jtrim('b.user_id')}) " + _SUMMARY)
+
+
+# ---- streams: once the whole table has streamed, each equals its batch result -------
+
+STREAM_INGEST_REVIEW_LINES_SQL = INGEST_REVIEW_LINES_SQL
+
+STREAM_SPLIT_REVIEW_LINES_SQL = SPLIT_REVIEW_LINES_SQL
+
+STREAM_USER_BASKETS_SQL = BUILD_USER_BASKETS_SQL
+
+STREAM_PAIR_COUNTS_SQL = COLIKED_PAIR_COUNTS_SQL
+
+STREAM_RECOMMENDATIONS_SQL = RECOMMEND_FROM_MODEL_FILE_SQL
+
+STREAM_MEAN_HITS_SQL = (
+    f"WITH {_SCORES} SELECT count(*) AS n_lists, avg(hits)::DOUBLE AS mean_hits FROM scores HAVING count(*) > 0")
+
+# ---- basket store merge --------------------------------------------------------------
+
+UPSERT_USER_BASKETS_SQL = (
+    f"WITH {_BASKET_FILE}, stored AS (SELECT user_id, {_unquote('t')} AS item FROM "
+    f"(SELECT user_id, unnest({_split('rest')}) AS t FROM bfile)), "
+    f"new AS (SELECT user_id, coalesce(title, '') AS item FROM book_reviews WHERE {_POSITIVE}), "
+    "merged AS (SELECT DISTINCT user_id, item FROM (SELECT * FROM stored UNION ALL SELECT * FROM new)) "
+    "SELECT user_id, list_sort(list(item)) AS items FROM merged GROUP BY user_id HAVING count(*) >= 2")
