@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corec.operators.prepare import interactions, user_baskets
-from corec.operators.ranking import ranked_neighbors
+from corec.operators.ranking import ranked_neighbors, top_k_lists
 from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, per_user, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key, split_random
@@ -138,8 +138,8 @@ def evaluate_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = t
 
 @dataclass
 class LazyHoldout:
-    """One holdout run as lazy plans, nothing stored: likes of each side, the model and
-    the lists."""
+    """One holdout run as lazy plans, nothing stored: likes of each side, each title's
+    first k neighbors and the lists."""
     train_likes: DataFrame
     test_likes: DataFrame
     model: DataFrame
@@ -159,8 +159,10 @@ def lazy_holdout(reviews: DataFrame, k: int = 3, weights: tuple[float, float] =
     likes = interactions(split.select("user_id", "score", "title", "side"), keep=("side",)).checkpoint()
     train_likes = likes.filter(F.col("side") == "train").drop("side")
     test_likes = likes.filter(F.col("side") == "test").drop("side")
-    model = ranked_neighbors(pair_counts_from(train_likes))
-    lists = recommend(seeds_from(test_likes), first_k(model, k), k)
+    # Only k neighbors per title are needed: the top-k window keeps k rows per title
+    # before its shuffle, so no popular title's full neighbor list is ever built.
+    model = top_k_lists(pair_counts_from(train_likes), k).withColumnRenamed("recs", "neighbors")
+    lists = recommend(seeds_from(test_likes), model, k)
     return LazyHoldout(train_likes, test_likes, model, lists)
 
 
