@@ -1,4 +1,4 @@
-"""Properties: quoted title lists and CSV-encoded review lines split back unchanged."""
+"""Properties: quoted title lists, layout lines and CSV-encoded review lines read back unchanged."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from corec.functions.text import csv_quote, split_titles
+from corec.sources.layouts import (
+    basket_lines, model_lines, pair_count_lines, parse_basket_lines, parse_model_lines, parse_pair_lines,
+)
 from corec.sources.reviews import parse_review_lines
 from corec.sources.tables import REVIEW_COLUMNS
 
@@ -41,3 +44,18 @@ def test_encoded_review_lines_parse_back(spark, records):
             continue
         assert row["reject_reason"] is None
         assert [row[c] for c in REVIEW_COLUMNS] == [f if f != "" else None for f in record]
+
+
+LAYOUT_TITLE = st.text(alphabet=st.sampled_from(list('ab ,"\n:é')), min_size=1, max_size=6)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(LAYOUT_TITLE, st.lists(LAYOUT_TITLE, min_size=1, max_size=5)), min_size=1, max_size=15))
+def test_layouts_round_trip_any_titles(spark, entries):
+    model = spark.createDataFrame(entries, "item string, neighbors array<string>")
+    assert sorted(map(tuple, parse_model_lines(model_lines(model)).collect())) == sorted(map(tuple, model.collect()))
+    baskets = model.select(F.col("item").alias("user_id"), F.col("neighbors").alias("items"))
+    assert (sorted(map(tuple, parse_basket_lines(basket_lines(baskets)).collect()))
+            == sorted(map(tuple, baskets.collect())))
+    pairs = spark.createDataFrame([(a, b, 2) for a, ns in entries for b in ns], "item string, neighbor string, pair_count bigint")
+    assert sorted(map(tuple, parse_pair_lines(pair_count_lines(pairs)).collect())) == sorted(map(tuple, pairs.collect()))
