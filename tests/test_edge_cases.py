@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from corec.operators.scoring import score_lists, summarize
 from corec.operators.split import split_by_key
 from corec.plans import csv_lines, holdout, stored
+from corec.plans.common import stored_model
 from corec.sources.layouts import parse_basket_lines, parse_score_lines, stored_pair_counts
 from corec.sources.reviews import parse_review_lines
 from corec.sources.tables import REVIEW_COLUMNS
@@ -121,3 +124,12 @@ def test_split_does_not_depend_on_partitioning(spark, data_root, tmp_path):
     def rows(df):
         return sorted(map(repr, df.collect()))
     assert rows(one) == rows(seven) == rows(a.select(*REVIEW_COLUMNS, "side"))
+
+
+def test_first_model_line_in_text_order_across_files(spark, tmp_path):
+    folder = tmp_path / "model"
+    folder.mkdir()
+    pq.write_table(pa.table({"value": ["X\t,  A, ", "Y\t,  C, ", "X\t,  Z, "]}), folder / "part-00000.parquet")
+    pq.write_table(pa.table({"value": ["X\t,  B, ", "Y\t,  D, ", "W\t,  E, "]}), folder / "part-00001.parquet")
+    got = {r["item"]: r["neighbors"] for r in stored_model(spark.read.parquet(str(folder))).collect()}
+    assert got == {"X": ["A"], "Y": ["C"], "W": ["E"]}
