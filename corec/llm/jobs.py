@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.llm import chat_format, personal_data, quality, secret_scan, spans, tokens
+from corec.llm import chat_format, decontamination, personal_data, quality, secret_scan, shards, simhash, spans, tokens
 from corec.llm.rows import read_table
 
 
@@ -62,3 +62,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts of every document, and whether it is kept."""
     judged = quality.judge(read_table(spark, data_dir, "documents"))
     return judged.select(F.col("key_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest id of its group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def sharding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, out of 24 with nearly equal bytes, and its place there."""
+    placed = shards.assign_shards(read_table(spark, data_dir, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a copy of a benchmark item, with the item and how alike they are."""
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("key_id").alias("doc_id"), "item_id", "start", "differing_bits", "similarity")
