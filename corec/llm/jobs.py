@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.llm import chat_format, decontamination, personal_data, quality, secret_scan, shards, simhash, spans, tokens
+from corec.llm import chat_format, decontamination, line_runs, personal_data, quality, secret_scan, shards, simhash, spans, tokens
 from corec.llm.rows import read_table
 
 
@@ -80,3 +80,9 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a copy of a benchmark item, with the item and how alike they are."""
     found = decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(F.col("key_id").alias("doc_id"), "item_id", "start", "differing_bits", "similarity")
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later copies of passages of fifty words or more."""
+    cleaned = line_runs.remove_later_copies(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")
