@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.llm import chat_format, decontamination, line_runs, personal_data, quality, secret_scan, shards, simhash, spans, tokens
+from corec.llm import chat_format, decontamination, line_runs, page_text, personal_data, quality, secret_scan, shards, simhash, spans, tokens
 from corec.llm.rows import read_table
 
 
@@ -86,3 +86,9 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without later copies of passages of fifty words or more."""
     cleaned = line_runs.remove_later_copies(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    found = page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
