@@ -9,6 +9,7 @@ The texts never leave their partition, so encoding needs no shuffle.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,9 +25,9 @@ from tokenizers import Tokenizer
 #: characters, each with at most one space before it, and white space.
 WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-DOCS_AT_ONCE = 2048
-#: Words a task remembers between slices; beyond that it starts its table afresh.
-TABLE_SIZE = 400_000
+DOCS_AT_ONCE = 512
+#: Words a task remembers between slices. Frequent words come early, so the table holds them.
+TABLE_SIZE = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -57,18 +58,24 @@ def split_words(text: Column, specials: list[str]) -> Column:
 
 @lru_cache(maxsize=2)
 def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     return tokenizer
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str], table: dict[str, list[int]]) -> None:
-    """Add the words that the table lacks."""
-    new = [w for w in words if w not in table]
-    for start in range(0, len(new), 10_000):
-        part = new[start:start + 10_000]
-        table.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+def _encode_words(tokenizer: Tokenizer, words: list[str], table: dict[str, list[int]]) -> list[list[int]]:
+    """The ids of distinct words, from the table or else encoded now."""
+    found = [table.get(w) for w in words]
+    missing = [i for i, ids in enumerate(found) if ids is None]
+    for start in range(0, len(missing), 5_000):
+        part = missing[start:start + 5_000]
+        for i, encoded in zip(part, tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False), strict=True):
+            found[i] = encoded.ids
+    room = TABLE_SIZE - len(table)
+    table.update((words[i], found[i]) for i in missing[:max(0, room)])
+    return found
 
 
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,11 +95,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
                 part = batch.slice(start, DOCS_AT_ONCE)
                 offsets = part.column(1).offsets.to_numpy()
                 found = part.column(1).flatten().dictionary_encode()
-                distinct = found.dictionary.to_pylist()
-                if len(table) > TABLE_SIZE:
-                    table.clear()
-                _encode_words(tokenizer, distinct, table)
-                ids = [table[w] for w in distinct]
+                ids = _encode_words(tokenizer, found.dictionary.to_pylist(), table)
                 lengths = np.fromiter(map(len, ids), np.int64, len(ids))
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
                 position, ends = _spread(found.indices.to_numpy(), lengths)
