@@ -48,7 +48,7 @@ JOBS = {
     "split_baskets": stored.split_baskets,
     "merge_pair_counts": stored.merge_pair_counts,
     "frequent_title_pairs_approx": approximate.frequent_title_pairs_approx,
-    "approx_top3_neighbors": approximate.approx_top3_neighbors,
+    "upsert_user_baskets": stored.upsert_stored_baskets,
     "scan_reviews": stages.scan_reviews_job,
     "item_pairs": stages.item_pairs_job,
     "stream_ingest_review_lines": streaming.stream_ingest_review_lines,

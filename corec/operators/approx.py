@@ -1,35 +1,19 @@
-"""Co-liked pairs without counting every pair exactly.
+"""Frequent co-liked pairs without counting every pair.
 
 ``frequent_pairs`` finds the pairs liked together by at least a share ``phi`` of all
 ordered pair occurrences T = sum n(n-1) over baskets. A pair's count never exceeds the
 number of baskets holding either item, so only items in at least ``phi * T`` baskets can
 form such a pair (the A-priori principle). Since every basket of n >= 2 items adds n to
-the item supports and at least n to T, at most ``1 / phi`` items pass, a proven bound
-that makes the pruned item list safe to broadcast. Pairs of those items are then counted
+the item supports and at least n to T, at most ``1 / phi`` items pass. Pairs of those items are then counted
 exactly; pairs of other items are never generated.
-
-``approx_top_k`` uses those estimates only to propose candidates: each item's best
-``candidates`` neighbors by estimate are then counted exactly, by meeting the item's
-baskets with each candidate's baskets, which is linear in the memberships, and the top k
-are ranked by the exact counts.
-
-``sampled_pair_counts`` estimates all pair counts with bounded work per basket. A basket
-of n items contributes every pair exactly when n(n-1)/2 <= ``pair_budget``; beyond that
-each of its items is kept with probability q = sqrt(pair_budget) / n, decided by a seeded
-hash so reruns agree, and each surviving pair is weighted by 1 / q^2. The estimate is
-unbiased, ordinary baskets are counted exactly, and no basket produces much more than
-``pair_budget`` pairs however many items it holds.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corec.operators.pairs import DEFAULT_BLOCK_SIZE, mirror_pairs, unordered_pair_counts
-from corec.operators.ranking import top_k_neighbors
 
 
 def basket_sizes(memberships: DataFrame) -> DataFrame:
@@ -52,46 +36,6 @@ def frequent_pairs(memberships: DataFrame, phi: float = 1e-4, block_size: int =
     multi = distinct_items.join(basket_sizes(memberships).select("basket"), "basket", "left_semi")
     frequent_items = (multi.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
                       .filter(F.col("support") >= threshold).select("item"))
-    candidates = multi.join(F.broadcast(frequent_items), "item", "left_semi")
+    candidates = multi.join(frequent_items, "item", "left_semi")
     counts = unordered_pair_counts(candidates, "basket", block_size).filter(F.col("pair_count") >= threshold)
     return mirror_pairs(counts).select("item", "neighbor", F.col("pair_count").cast("bigint").alias("est_count"))
-
-
-def sampled_pair_counts(memberships: DataFrame, pair_budget: int = 10_000, seed: int = 42,
-                        block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(item, neighbor, est_count) estimated from item samples of very large baskets."""
-    distinct_items = memberships.select("basket", "item").distinct()
-    sizes = basket_sizes(memberships)
-    keep_share = F.least(F.lit(1.0), F.lit(math.sqrt(pair_budget)) / F.col("n"))
-    exact = F.col("n") * (F.col("n") - 1) / 2 <= pair_budget
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("basket"), F.col("item")), F.lit(1 << 30))
-               / F.lit(float(1 << 30)))
-    sampled = (distinct_items.join(sizes, "basket")
-               .withColumn("q", F.when(exact, F.lit(1.0)).otherwise(keep_share))
-               .filter(uniform < F.col("q")))
-    weighted = sampled.select("basket", "item", (1.0 / (F.col("q") * F.col("q"))).alias("w"))
-    counts = unordered_pair_counts(weighted, "basket", block_size, weight_col="w")
-    return mirror_pairs(counts).select("item", "neighbor", F.round("pair_count").cast("bigint").alias("est_count"))
-
-
-def candidate_pair_counts(memberships: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Exact (item, neighbor, pair_count) for the given (item, neighbor) candidates.
-
-    Each (basket, item) meets the item's candidates, and a semi-join keeps the rows whose
-    basket also holds the neighbor. Work is the memberships times the candidates per
-    item, with no pair enumeration inside baskets.
-    """
-    distinct_items = memberships.select("basket", "item").distinct()
-    expanded = distinct_items.join(candidates, "item")
-    holders = distinct_items.select("basket", F.col("item").alias("neighbor"))
-    both = expanded.join(holders, ["basket", "neighbor"], "left_semi")
-    return both.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("pair_count"))
-
-
-def approx_top_k(memberships: DataFrame, k: int = 3, candidates: int = 20, pair_budget: int = 10_000,
-                 seed: int = 42) -> DataFrame:
-    """Per item, its top ``k`` neighbors among the ``candidates`` best by sampled estimate,
-    ranked by exact count: (item, neighbor, pair_count, rank)."""
-    estimates = sampled_pair_counts(memberships, pair_budget, seed).withColumnRenamed("est_count", "pair_count")
-    proposed = top_k_neighbors(estimates, candidates).select("item", "neighbor")
-    return top_k_neighbors(candidate_pair_counts(memberships, proposed), k)

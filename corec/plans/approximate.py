@@ -1,11 +1,11 @@
-"""Approximate co-liked pair jobs, for catalogs where exact pair counting costs too much."""
+"""The most frequent co-liked pairs, for catalogs where exact pair counting costs too much."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.operators.approx import approx_top_k, frequent_pairs
+from corec.operators.approx import frequent_pairs
 from corec.plans.model import liked_items
 from corec.sources.tables import read_reviews
 
@@ -19,16 +19,3 @@ def frequent_title_pairs_approx(spark: SparkSession, data_dir: str, phi: float =
     occurrences: (item, neighbor, est_count). Only pairs of titles frequent enough to
     qualify are counted; their estimates are exact."""
     return frequent_pairs(_memberships(spark, data_dir), phi)
-
-
-def approx_top3_neighbors(spark: SparkSession, data_dir: str, k: int = 3, candidates: int = 20,
-                          pair_budget: int = 10_000) -> DataFrame:
-    """Top ``k`` co-liked titles per title: (item, neighbor, est_count, rank).
-
-    Readers whose baskets hold more than about sqrt(2 * pair_budget) titles contribute a
-    weighted sample of their pairs to propose each title's ``candidates`` best neighbors;
-    those candidates are then counted exactly, so est_count is a true pair count and only
-    the choice of candidates is approximate.
-    """
-    top = approx_top_k(_memberships(spark, data_dir), k, candidates, pair_budget)
-    return top.select("item", "neighbor", F.col("pair_count").alias("est_count"), F.col("rank").cast("int"))

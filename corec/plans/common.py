@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corec.operators.ranking import first_line_per_item
 from corec.session import new_run_dir
 from corec.sources.layouts import parse_model_lines
 from corec.sources.sinks import write_table
-from corec.sources.tables import with_line_order
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -34,4 +34,4 @@ def stage(spark: SparkSession, df: DataFrame, path: str, partition_by: str | Non
 def stored_model(model_text: DataFrame) -> DataFrame:
     """(item, neighbors) from neighbor-list lines as scanned; a title heading several
     lines takes the line first in text order."""
-    return first_line_per_item(parse_model_lines(with_line_order(model_text)))
+    return first_line_per_item(parse_model_lines(model_text.withColumn("line_order", F.col("value"))))

@@ -210,7 +210,7 @@ MODEL_FROM_BASKET_FILE_SQL = (
 _STORED_PAIRS = (
     f"stored AS (SELECT item, neighbor, max(c) AS pair_count FROM (SELECT {_unquote('toks[1]')} AS item, "
     f"{_unquote("regexp_replace(toks[2], '^ ', '')")} AS neighbor, "
-    f"TRY_CAST({_nows('toks[3]')} AS BIGINT) AS c FROM (SELECT {_split('value')} AS toks FROM pair_lines) "
+    f"TRY_CAST(regexp_replace(toks[3], '^\\s+|\\s+$', '', 'g') AS BIGINT) AS c FROM (SELECT {_split('value')} AS toks FROM pair_lines) "
     f"WHERE len(toks) >= 3 AND regexp_matches({_nows('toks[3]')}, '^[+-]?[0-9]+$')) "
     "WHERE c IS NOT NULL GROUP BY item, neighbor)")
 
@@ -230,7 +230,7 @@ SPLIT_BASKETS_SQL = (
     "FROM bfile")
 
 _MODEL_FILE = (
-    "mfile AS (SELECT item, neighbors FROM (SELECT row_number() OVER () AS pos, "
+    "mfile AS (SELECT item, neighbors FROM (SELECT value AS pos, "
     f"{_unquote('substr(value, 1, strpos(value, chr(9)) - 1)')} AS item, "
     f"list_transform(list_slice(toks, 1, len(toks) - 1), lambda t: {_unquote("regexp_replace(t, '^  ', '')")}) AS neighbors "
     f"FROM (SELECT value, {_split("regexp_replace(substr(value, strpos(value, chr(9)) + 1), ',', '')")} AS toks "

@@ -13,10 +13,10 @@ from corec.operators.pairs import item_pairs
 from corec.operators.prepare import drop_anonymous, interactions, min_basket_size, positive_reviews, user_baskets
 from corec.operators.ranking import neighbor_weights, ranked_neighbors, top_k_lists, top_k_neighbors
 from corec.operators.recommend import recommend, seeds_from
-from corec.operators.scoring import count_hits, join_truth, mean_hits, normalize_titles, singleton_credit
+from corec.operators.scoring import expand_weights, join_truth, mean_hits, normalize_titles, score_lists, summarize, trimmed_user
 from corec.operators.split import split_reviews
 from corec.plans.common import run_dir
-from corec.plans.holdout import holdout_lists, lazy_holdout, train_holdout
+from corec.plans.holdout import holdout_lists, lazy_holdout, train_holdout, truth_from
 from corec.plans.model import liked_items, pair_counts_from
 from corec.sources.layouts import (
     basket_lines, model_lines, pair_count_lines, parse_basket_lines, parse_model_lines, parse_pair_lines,
@@ -194,23 +194,29 @@ def normalize_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
 
 
+def _holdout_hits(spark: SparkSession, data_dir: str, min_items: int, extra_hit_max_size: int | None) -> DataFrame:
+    """Weighted hits of the holdout lists, matched title by title with their readers' train baskets."""
+    run = lazy_holdout(read_reviews(spark, data_dir))
+    lists = run.lists.withColumn("user_key", trimmed_user())
+    return score_lists(lists, truth_from(user_baskets(run.train_likes, min_items)), ["user_id", "seed_item", "recs"], extra_hit_max_size)
+
+
+def _per_list(scored: DataFrame) -> DataFrame:
+    return normalize_titles(expand_weights(scored), ["recs"]).select("user_id", "seed_item", "recs", "hits")
+
+
 def count_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per joined list, the multiset overlap of normalized recs and basket:
+    """Per list, the multiset overlap of its normalized titles and its reader's basket:
     (user_id, seed_item, recs, hits)."""
-    joined = normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
-    return joined.select("user_id", "seed_item", "recs", count_hits(F.col("recs"), F.col("items")).alias("hits"))
+    return _per_list(_holdout_hits(spark, data_dir, 2, None))
 
 
 def singleton_credit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with one extra for baskets of at most one title, against train baskets that
     keep one-title readers: (user_id, seed_item, recs, hits)."""
-    joined = normalize_titles(_holdout_truth(spark, data_dir, min_items=1), ["recs", "items"])
-    hits = count_hits(F.col("recs"), F.col("items"))
-    return joined.select("user_id", "seed_item", "recs", singleton_credit(hits, F.col("items")).alias("hits"))
+    return _per_list(_holdout_hits(spark, data_dir, 1, 1))
 
 
 def mean_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean hits per holdout list, computed from the per-list hit counts."""
-    joined = normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
-    hits = singleton_credit(count_hits(F.col("recs"), F.col("items")), F.col("items"))
-    return mean_hits(joined.select(hits.alias("hits")))
+    """The mean hits per holdout list, from weighted scores."""
+    return summarize(_holdout_hits(spark, data_dir, 2, 1)).select("mean_hits")

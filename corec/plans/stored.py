@@ -147,9 +147,16 @@ def upsert_user_baskets(spark: SparkSession, store: str, reviews: DataFrame) ->
     baskets as its next version; returns the merged baskets.
 
     The new version becomes visible only once completely written, so a failed run leaves
-    the previous version in force. Merging the same reviews again changes nothing.
+    the previous version in force. Merging the same reviews again changes nothing. The
+    result comes from a Parquet copy, so it holds what the text layout cannot.
     """
-    merged = merge_baskets(read_store(spark, store), reviews)
-    path = write_store_version(spark, basket_lines(merged), store)
-    return parse_basket_lines(spark.read.text(path)).select(
-        "user_id", F.array_sort(F.array_distinct("titles")).alias("items"))
+    merged = stage(spark, merge_baskets(read_store(spark, store), reviews), f"{run_dir(spark, 'upsert_user_baskets', None)}/merged")
+    write_store_version(spark, basket_lines(merged), store)
+    return merged
+
+
+def upsert_stored_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start a basket store from the stored basket file and merge all reviews into it."""
+    store = f"{run_dir(spark, 'basket_store', out_dir)}/baskets"
+    write_store_version(spark, read_lines(spark, data_dir, "basket_lines"), store)
+    return upsert_user_baskets(spark, store, read_reviews(spark, data_dir))

@@ -87,7 +87,7 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
     Repeated pairs are kept here; see ``stored_pair_counts``.
     """
     tokens = split_outside_quotes(F.col("value"))
-    count_text = strip_whitespace(F.get(F.col("_tokens"), 2))
+    count_text = F.regexp_replace(F.get(F.col("_tokens"), 2), r"^\s+|\s+\z", "")
     return (lines.select(tokens.alias("_tokens"))
             .filter(F.size("_tokens") >= 3)
             .select(unquote(F.get(F.col("_tokens"), 0)).alias("item"),

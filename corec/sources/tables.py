@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The ten fields of a review, in file order.
 REVIEW_COLUMNS = [
@@ -32,17 +31,3 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file or folder, one column ``value``."""
     return spark.read.text(path)
-
-
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add ``line_order``, a sortable position of each line in text order.
-
-    The order is (file, block start, position within the scanned block). It is taken at
-    the scan, before any shuffle, and is the same whenever the same files are re-read.
-    """
-    order = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    return lines.withColumn("line_order", order)

@@ -1,10 +1,9 @@
-"""Approximate pair jobs against exact counts."""
+"""Frequent pairs against exact counts."""
 
 from __future__ import annotations
 
-from corec.operators.approx import approx_top_k, frequent_pairs, sampled_pair_counts
+from corec.operators.approx import frequent_pairs
 from corec.operators.pairs import coliked_pair_counts
-from corec.operators.ranking import top_k_neighbors
 from corec.plans import approximate, model
 
 
@@ -20,31 +19,7 @@ def test_frequent_pairs_bounds(spark, data_root, tmp_path):
     assert all(abs(got[p] - exact[p]) <= eps * total for p in got)
 
 
-def test_small_baskets_are_counted_exactly(spark):
+def test_without_a_threshold_every_pair_is_counted(spark):
     rows = [(f"u{j}", f"t{(j + k) % 9}") for j in range(20) for k in range(3)]
     df = spark.createDataFrame(rows, "basket string, item string")
-    exact = frequent_pairs(df, phi=0.0).collect()
-    sampled = sampled_pair_counts(df, pair_budget=100).collect()
-    assert sorted(map(tuple, exact)) == sorted(map(tuple, sampled))
-
-
-def test_large_basket_estimate_is_close(spark):
-    # A made-up basket of 400 titles seen by 3 readers: every pair's true count is 3.
-    rows = [(f"u{j}", f"t{i}") for j in range(3) for i in range(400)]
-    df = spark.createDataFrame(rows, "basket string, item string")
-    est = sampled_pair_counts(df, pair_budget=2_000)
-    total = est.groupBy().sum("est_count").first()[0]
-    assert abs(total - 3 * 400 * 399) / (3 * 400 * 399) < 0.25
-
-
-def test_approx_top_k_reports_exact_counts(spark):
-    # Made-up likes: a reader with 300 titles (sampled) and many small baskets (exact).
-    rows = [("hot", f"t{i}") for i in range(300)]
-    rows += [(f"u{j}", f"t{(j * 13 + k) % 320}") for j in range(200) for k in range(4)]
-    df = spark.createDataFrame(rows, "basket string, item string")
-    exact = {(r["item"], r["neighbor"]): r["pair_count"] for r in coliked_pair_counts(df).collect()}
-    approx = approx_top_k(df, k=3, candidates=10, pair_budget=2_000).collect()
-    assert approx and all(exact[(r["item"], r["neighbor"])] == r["pair_count"] for r in approx)
-    small = df.filter("basket != 'hot'")
-    expected = sorted(map(tuple, top_k_neighbors(coliked_pair_counts(small), 3).collect()))
-    assert sorted(map(tuple, approx_top_k(small, k=3, candidates=10, pair_budget=2_000).collect())) == expected
+    assert sorted(map(tuple, frequent_pairs(df, phi=0.0).collect())) == sorted(map(tuple, coliked_pair_counts(df).collect()))

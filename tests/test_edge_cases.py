@@ -11,6 +11,7 @@ from corec.operators.scoring import score_lists, summarize
 from corec.operators.split import split_by_key
 from corec.plans import csv_lines, holdout, stored
 from corec.plans.common import stored_model
+from corec.sources.layouts import parse_pair_lines
 from corec.sources.layouts import parse_basket_lines, parse_score_lines, stored_pair_counts
 from corec.sources.reviews import parse_review_lines
 from corec.sources.tables import REVIEW_COLUMNS
@@ -126,10 +127,15 @@ def test_split_does_not_depend_on_partitioning(spark, data_root, tmp_path):
     assert rows(one) == rows(seven) == rows(a.select(*REVIEW_COLUMNS, "side"))
 
 
-def test_first_model_line_in_text_order_across_files(spark, tmp_path):
+def test_of_several_model_lines_the_first_by_text_is_used(spark, tmp_path):
     folder = tmp_path / "model"
     folder.mkdir()
-    pq.write_table(pa.table({"value": ["X\t,  A, ", "Y\t,  C, ", "X\t,  Z, "]}), folder / "part-00000.parquet")
-    pq.write_table(pa.table({"value": ["X\t,  B, ", "Y\t,  D, ", "W\t,  E, "]}), folder / "part-00001.parquet")
+    pq.write_table(pa.table({"value": ["X\t,  B, ", "Y\t,  C, ", "X\t,  Z, "]}), folder / "part-00000.parquet")
+    pq.write_table(pa.table({"value": ["X\t,  A, ", "Y\t,  D, ", "W\t,  E, "]}), folder / "part-00001.parquet")
     got = {r["item"]: r["neighbors"] for r in stored_model(spark.read.parquet(str(folder))).collect()}
     assert got == {"X": ["A"], "Y": ["C"], "W": ["E"]}
+
+
+def test_a_pair_count_loses_only_the_white_space_around_it(spark):
+    lines = spark.createDataFrame([("A, B,\t 7 ",), ("A, C,\t1 2",), ("A, D,\tx",)], "value string")
+    assert [tuple(r) for r in parse_pair_lines(lines).collect()] == [("A", "B", 7)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from corec.operators.approx import approx_top_k, frequent_pairs
+from corec.operators.approx import frequent_pairs
 from corec.plans import csv_lines, model
 from corec.plans.holdout import evaluate
 from corec.plans.model import fit, liked_items
@@ -38,7 +38,7 @@ def test_line_parsing_runs_in_the_scan_stage(spark, data_root):
 def test_main_chains_have_no_cartesian_or_python_nodes(spark, data_root):
     reviews = read_reviews(spark, f"{data_root}/sf0.001")
     memberships = liked_items(reviews).select(F.col("user_id").alias("basket"), "item")
-    for df in (fit(reviews), evaluate(reviews), approx_top_k(memberships), frequent_pairs(memberships)):
+    for df in (fit(reviews), evaluate(reviews), frequent_pairs(memberships)):
         df.collect()
         plan = plan_of(df)
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
