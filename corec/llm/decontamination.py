@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corec.llm.rows import Stages, keyed, with_decisions
+from corec.llm.rows import Stages, keyed, own_columns, with_decisions
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -82,8 +82,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     starts = stages.store(every.join(index, "hash").select("key_id", "key_text", "n", start.alias("start")).distinct())
 
     wanted = starts.groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
-    found = with_decisions(docs, wanted, id_col, text_col).where("_decision is not null")
-    found = found.select(*keyed(found, id_col, text_col), shingles(found[text_col]).alias("hashes"), F.explode("_decision.windows").alias("w"))
+    found = with_decisions(docs, wanted, id_col, text_col).where("decision is not null")
+    text = F.col("doc")[text_col]
+    found = found.select(F.col("doc")[id_col].alias("key_id"), F.xxhash64(text).alias("key_text"), shingles(text).alias("hashes"), F.explode("decision.windows").alias("w"))
     window = ["key_id", "key_text", "start", "n"]
     inside = stages.store(found.select("key_id", "key_text", "w.start", "w.n", F.explode(F.slice("hashes", F.col("w.start") + 1, F.col("w.n"))).alias("hash"))
                           .groupBy(*window, "hash").agg(F.count("*").alias("times")))
@@ -109,4 +110,4 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
     found = find_passages(docs, benchmark, text_col=text_col).select("key_id", "key_text", F.lit(True).alias("found")).distinct()
-    return with_decisions(docs, found, text_col=text_col).where("_decision is null").drop("_decision")
+    return with_decisions(docs, found, text_col=text_col).where("decision is null").select(*own_columns(docs))

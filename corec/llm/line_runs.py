@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corec.llm.quality import without_lines
-from corec.llm.rows import Stages, keyed, map_rows, with_decisions
+from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
 
 MIN_WORDS = 50
 
@@ -72,7 +72,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
         length *= 2
     runs = stages.store(runs)
     name = ["length", "reach", "rank", "last"]
-    originals = runs.groupBy(*name).agg(F.min(F.struct("doc", "line")).alias("original"), F.count("*").alias("times")).where("times > 1")
+    # Stored, so that the join can split the rows of a run that very many documents share.
+    originals = stages.store(runs.groupBy(*name).agg(F.min(F.struct("doc", "line")).alias("original"), F.count("*").alias("times")).where("times > 1"))
     # Within one document, a copy starts after its original has ended.
     apart = (F.col("doc") != F.col("original.doc")) | (F.col("line") >= F.col("original.line") + F.col("reach"))
     copies = runs.join(originals, name).where(apart).select("doc", F.explode(F.sequence("line", F.col("line") + F.col("reach") - 1)).alias("line"))
@@ -89,8 +90,9 @@ def remove_later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     lose all lines an empty text is left, or nothing without ``keep_emptied``.
     """
     found = with_decisions(docs, later_copies(docs, min_words, id_col, text_col), id_col, text_col)
-    removed = F.coalesce("_decision.removed", F.array().cast("array<int>"))
-    cleaned = F.when(F.size(removed) == 0, docs[text_col]).otherwise(without_lines(docs[text_col], removed))
+    removed = F.coalesce("decision.removed", F.array().cast("array<int>"))
+    text = F.col("doc")[text_col]
+    cleaned = F.when(F.size(removed) == 0, text).otherwise(without_lines(text, removed))
     if not keep_emptied:
-        found = found.where((F.size(removed) == 0) | (F.size(removed) < F.size(F.split(docs[text_col], "\n", -1))))
-    return found.select(*[cleaned.alias(c) if c == text_col else F.col(c) for c in docs.columns], F.array_sort(removed).alias("removed_lines"))
+        found = found.where((F.size(removed) == 0) | (F.size(removed) < F.size(F.split(text, "\n", -1))))
+    return found.select(*own_columns(docs, **{text_col: cleaned}), F.array_sort(removed).alias("removed_lines"))

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corec.llm.rows import Stages, keyed, map_rows, with_decisions
+from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
 
 MIN_WORDS = 50
 #: A host's boilerplate line stands in over this share of its distinct documents, and in over this many.
@@ -111,6 +111,7 @@ def apply_rules(docs: DataFrame, text_col: str = "text", **columns: str) -> Data
     """
     verdicts = judge(docs, text_col=text_col, **columns).where(~F.col("kept") | (F.size("removed") > 0))
     verdicts = verdicts.select("key_id", "key_text", "kept", "removed").dropDuplicates(["key_id", "key_text"])
-    found = with_decisions(docs, verdicts, columns.get("id_col", "doc_id"), text_col).where("_decision is null or _decision.kept")
-    cleaned = F.when(F.col("_decision").isNull(), docs[text_col]).otherwise(without_lines(docs[text_col], F.col("_decision.removed")))
-    return found.select(*[cleaned.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    found = with_decisions(docs, verdicts, columns.get("id_col", "doc_id"), text_col).where("decision is null or decision.kept")
+    text = F.col("doc")[text_col]
+    cleaned = F.when(F.col("decision").isNull(), text).otherwise(without_lines(text, F.col("decision.removed")))
+    return found.select(*own_columns(docs, **{text_col: cleaned}))

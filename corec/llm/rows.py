@@ -70,13 +70,18 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> li
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents with the matching row of ``decisions`` in the struct column ``_decision``.
+    """(doc, decision): each document next to its row of ``decisions``, or null.
 
-    ``decisions`` has at most one row for each (``key_id``, ``key_text``); documents
-    without one get null. The documents' own columns keep their names and order.
+    Both are structs, so a document may have columns of any name. ``decisions`` has at
+    most one row for each (``key_id``, ``key_text``).
     """
+    left = docs.select(*keyed(docs, id_col, text_col), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     fields = [c for c in decisions.columns if c not in ("key_id", "key_text")]
-    right = decisions.select(F.col("key_id").alias("_key_id"), F.col("key_text").alias("_key_text"),
-                             F.struct(*fields).alias("_decision"))
-    return docs.join(right, docs[id_col].eqNullSafe(right["_key_id"])
-                     & (F.xxhash64(docs[text_col]) == right["_key_text"]), "left").drop("_key_id", "_key_text")
+    right = decisions.select(F.col("key_id").alias("other_id"), F.col("key_text").alias("other_text"), F.struct(*fields).alias("decision"))
+    same = F.col("key_id").eqNullSafe(F.col("other_id")) & (F.col("key_text") == F.col("other_text"))
+    return left.join(right, same, "left").select("doc", "decision")
+
+
+def own_columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` taken out of the struct ``doc``, some of them changed."""
+    return [changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns]

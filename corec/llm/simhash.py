@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corec.llm.components import connected_components
-from corec.llm.rows import Stages, keyed, map_rows, with_decisions
+from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
 
 ASCII_LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 SEED = 42
@@ -208,5 +208,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int, distance: int, text_co
     first = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("alone")).agg(
         F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("key_text"))).alias("key_text"))
     kept = first.select(F.col("component_id").alias("key_id"), "key_text", F.lit(True).alias("stays"))
-    staying = with_decisions(docs, kept, text_col=text_col).where("_decision.stays")
-    return staying.drop("_decision")
+    return with_decisions(docs, kept, text_col=text_col).where("decision.stays").select(*own_columns(docs))
