@@ -2,16 +2,21 @@
 
     spark-submit --py-files corec.zip corec/__main__.py fit_model /data/books --out /shared/model
     python -m corec top3_coliked_titles /data/books --show 20
+    python -m corec run_stages /data/Books_rating.csv --baskets /shared/baskets --pair-counts /shared/pairs \\
+        --model /shared/model --recommendations /shared/recommendations
 
-The job reads the tables in DATA_DIR; with ``--out`` its result is written there as
-Parquet, otherwise the first rows are shown.
+A job reads the tables in its input folder; ``run_stages`` reads a review CSV instead, and
+writes each stage as text to the path given for it. With ``--out`` the result is written
+there as Parquet, otherwise the first rows are shown. ``--stages`` names the folder for the
+stages that a job stores on its way.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
-from corec.plans import approximate, csv_lines, holdout, model, stages, stored
+from corec.plans import approximate, csv_lines, holdout, model, next_reads, stages, stored, text_files, time_holdout, titles
 from corec.session import build_session
 from corec.streaming import jobs as streaming
 
@@ -38,6 +43,12 @@ JOBS = {
     "evaluate_against_test_baskets": holdout.evaluate_against_test_baskets,
     "evaluate_k_sweep": holdout.evaluate_k_sweep,
     "hits_per_user": holdout.hits_per_user,
+    "evaluate_holdout_by_user_split": holdout.evaluate_holdout_by_user_split,
+    "coverage_report": holdout.coverage_report,
+    "evaluate_time_holdout": time_holdout.evaluate_time_holdout,
+    "compare_with_bestsellers": time_holdout.compare_with_bestsellers,
+    "next_reads_per_reader": next_reads.next_reads_per_reader,
+    "merge_title_spellings": titles.merge_title_spellings,
     "count_title_pairs": stored.count_title_pairs,
     "rank_title_neighbors": stored.rank_title_neighbors,
     "model_from_basket_file": stored.model_from_basket_file,
@@ -60,15 +71,29 @@ JOBS = {
 }
 
 
+STAGE_PATHS = ("baskets", "pair_counts", "model", "recommendations")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m corec", description="Run one corec job.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("job", choices=sorted([*JOBS, "run_stages"]))
+    parser.add_argument("input", help="folder holding the input tables; for run_stages, a review CSV or a folder of them")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--stages", help="keep the stages that the job stores in this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    for name in STAGE_PATHS:
+        parser.add_argument(f"--{name.replace('_', '-')}", help=f"run_stages: new text folder for the {name.replace('_', ' ')}")
     args = parser.parse_args(argv)
+    paths = [getattr(args, name) for name in STAGE_PATHS]
+    if args.job == "run_stages" and not all(paths):
+        parser.error("run_stages needs a path for each stage")
+    if args.stages and (args.job not in JOBS or "out_dir" not in inspect.signature(JOBS[args.job]).parameters):
+        parser.error(f"{args.job} has no folder of stages")
     spark = build_session()
-    result = JOBS[args.job](spark, args.data_dir)
+    if args.job == "run_stages":
+        result = text_files.run_stages(spark, args.input, *paths)
+    else:
+        result = JOBS[args.job](spark, args.input, **({"out_dir": args.stages} if args.stages else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -18,8 +18,8 @@ from corec.operators.scoring import expand_weights, score_lists, summarize, trim
 from corec.operators.split import split_by_key
 from corec.plans.common import run_dir, stage, stored_model
 from corec.sources.layouts import basket_lines, model_lines, pair_count_lines, rec_lines, score_lines
-from corec.sources.reviews import OUTCOMES, accepted_reviews, line_outcome, parse_review_lines, rejected_lines
-from corec.sources.sinks import write_summary, write_table, write_text
+from corec.sources.reviews import OUTCOMES, accepted_reviews, line_outcome, parse_review_lines
+from corec.sources.sinks import write_summary, write_text
 from corec.sources.tables import REVIEW_COLUMNS, read_lines
 
 
@@ -30,14 +30,16 @@ def review_line_likes(lines: DataFrame) -> DataFrame:
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse review lines into the ten fields; accepted rows go to a review table and
-    rejected lines, with their reason, to a quarantine table. Returns the accepted rows."""
+    """Parse review lines into the ten fields and store them in one pass: accepted reviews
+    under ``status=accepted``, and rejected lines with their reason, as a quarantine,
+    under ``status=rejected``. Returns the accepted rows."""
     out = run_dir(spark, "ingest_review_lines", out_dir)
-    parsed = stage(spark, parse_review_lines(read_lines(spark, data_dir, "review_lines"))
-                   .select("value", "reject_reason", *REVIEW_COLUMNS), f"{out}/parsed")
-    write_table(accepted_reviews(parsed), f"{out}/reviews")
-    write_table(rejected_lines(parsed), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/reviews")
+    parsed = parse_review_lines(read_lines(spark, data_dir, "review_lines"))
+    accepted = F.col("reject_reason").isNull()
+    ingested = stage(spark, parsed.select(F.when(~accepted, F.col("value")).alias("value"), "reject_reason", *REVIEW_COLUMNS,
+                                          F.when(accepted, "accepted").otherwise("rejected").alias("status")),
+                     f"{out}/ingested", partition_by="status")
+    return ingested.filter(F.col("status") == "accepted").select(*REVIEW_COLUMNS)
 
 
 def review_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +67,26 @@ def user_baskets_from_csv_lines(spark: SparkSession, data_dir: str, out_dir: str
     return baskets
 
 
-def train_model_from_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Baskets, pair counts and ranked model from review lines, each stored as a table
-    and in its text layout. Returns (baskets, model)."""
-    likes = stage(spark, review_line_likes(lines).distinct(), f"{out}/likes")
+def train_model(spark: SparkSession, likes: DataFrame, out: str, texts: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Baskets, pair counts and ranked model from (user_id, item) likes, each stored as a
+    table under ``out`` and in its text layout.
+
+    ``texts`` names the text folders of 'baskets', 'pair_counts' and 'model'; by default
+    they lie under ``out`` too.
+    """
+    texts = texts or {name: f"{out}/{name}_text" for name in ("baskets", "pair_counts", "model")}
     baskets = stage(spark, user_baskets(likes), f"{out}/baskets")
-    write_text(basket_lines(baskets), f"{out}/baskets_text")
-    pairs = stage(spark, coliked_pair_counts(likes.select(F.col("user_id").alias("basket"), "item")),
-                  f"{out}/pair_counts")
-    write_text(pair_count_lines(pairs), f"{out}/pair_counts_text")
+    write_text(basket_lines(baskets), texts["baskets"])
+    pairs = stage(spark, coliked_pair_counts(likes.select(F.col("user_id").alias("basket"), "item")), f"{out}/pair_counts")
+    write_text(pair_count_lines(pairs), texts["pair_counts"])
     model = stage(spark, ranked_neighbors(pairs), f"{out}/model")
-    write_text(model_lines(model), f"{out}/model_text")
+    write_text(model_lines(model), texts["model"])
+    return baskets, pairs, model
+
+
+def train_model_from_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """(baskets, model) from review lines, with all stages stored under ``out``."""
+    baskets, _, model = train_model(spark, stage(spark, review_line_likes(lines).distinct(), f"{out}/likes"), out)
     return baskets, model
 
 

@@ -21,6 +21,7 @@ from corec.operators.scoring import expand_weights, per_user, score_lists, summa
 from corec.operators.split import split_by_key, split_random
 from corec.plans.common import run_dir, stage
 from corec.plans.model import pair_counts_from
+from corec.session import new_run_dir
 from corec.sources.layouts import basket_lines, model_lines, rec_lines, score_lines
 from corec.sources.sinks import write_summary, write_text
 from corec.sources.tables import REVIEW_COLUMNS, read_reviews
@@ -81,36 +82,33 @@ def truth_from(baskets: DataFrame) -> DataFrame:
     return baskets.select(trimmed_user().alias("user_key"), F.col("items").alias("titles"))
 
 
-def scored_holdout(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> tuple[Holdout, DataFrame]:
-    """Train, recommend and score one holdout run; per-list hits are stored as a weighted
-    table and as score lines."""
-    run = train_holdout(spark, read_reviews(spark, data_dir), run_dir(spark, job, out_dir))
-    recs = holdout_lists(spark, run)
-    scored = stage(spark, score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(run.train_baskets),
-                                      LIST_COLUMNS), f"{run.out}/scores")
-    write_text(score_lines(expand_weights(scored)), f"{run.out}/scores_text")
-    return run, scored
-
-
 def holdout_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Up to three recommended titles for every positive test review, from the model
     trained on the train split: (user_id, seed_item, recs)."""
-    run = train_holdout(spark, read_reviews(spark, data_dir), run_dir(spark, "holdout_recommendations", out_dir))
-    return holdout_lists(spark, run)
+    out = run_dir(spark, "holdout_recommendations", out_dir)
+    recs = stage(spark, lazy_holdout(read_reviews(spark, data_dir)).lists, f"{out}/recommendations")
+    write_text(rec_lines(recs), f"{out}/recommendations_text")
+    return recs
 
 
 def holdout_list_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per holdout list, how many recommended titles the reader liked in the train split
     (whitespace-free, case-kept multiset overlap, plus one for a basket of at most one
     title): (user_id, seed_item, recs, hits)."""
-    _, scored = scored_holdout(spark, data_dir, "holdout_list_scores", out_dir)
+    out = run_dir(spark, "holdout_list_scores", out_dir)
+    scored = stage(spark, lazy_scores(lazy_holdout(read_reviews(spark, data_dir))), f"{out}/scores")
+    write_text(score_lines(expand_weights(scored)), f"{out}/scores_text")
     return expand_weights(scored).select(*LIST_COLUMNS, "hits")
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The holdout evaluation end to end: (n_lists, mean_hits, hit_rate) over scored
     lists; the mean is also written as a bare number."""
-    run, scored = scored_holdout(spark, data_dir, "evaluate_holdout", out_dir)
+    run = train_holdout(spark, read_reviews(spark, data_dir), run_dir(spark, "evaluate_holdout", out_dir))
+    recs = holdout_lists(spark, run)
+    scored = stage(spark, score_lists(recs.withColumn("user_key", trimmed_user()), truth_from(run.train_baskets),
+                                      LIST_COLUMNS), f"{run.out}/scores")
+    write_text(score_lines(expand_weights(scored)), f"{run.out}/scores_text")
     summary = stage(spark, summarize(scored), f"{run.out}/summary")
     write_summary(summary, "mean_hits", f"{run.out}/mean_hits")
     return summary
@@ -148,15 +146,20 @@ class LazyHoldout:
 
 def lazy_holdout(reviews: DataFrame, k: int = 3, weights: tuple[float, float] = (0.7, 0.3),
                  seed: int = 42) -> LazyHoldout:
-    """Split, fit on train and recommend for positive test reviews, storing nothing but
-    the likes.
+    """Split reviews by the hash of the whole row, fit on train and recommend for test."""
+    return holdout_of(split_by_key(reviews, REVIEW_COLUMNS, weights, seed), k)
 
-    Every row is hashed once; only positive (user_id, item, side) rows are kept and
-    checkpointed to the shared checkpoint folder, so the train and test branches both
-    read that small table instead of rescanning and rehashing the reviews.
+
+def holdout_of(split: DataFrame, k: int = 3) -> LazyHoldout:
+    """Fit on the train side and recommend for positive test reviews, storing nothing but
+    the likes. ``split`` has user_id, score, title and ``side``.
+
+    Every row is split once; only positive (user_id, item, side) rows are kept, stored in a
+    folder for each side, so that each branch reads its own side of that small table.
     """
-    split = split_by_key(reviews, REVIEW_COLUMNS, weights, seed)
-    likes = interactions(split.select("user_id", "score", "title", "side"), keep=("side",)).checkpoint()
+    likes = interactions(split.select("user_id", "score", "title", "side"), keep=("side",))
+    spark = split.sparkSession
+    likes = stage(spark, likes, f"{new_run_dir(spark, 'holdout')}/likes", partition_by="side")
     train_likes = likes.filter(F.col("side") == "train").drop("side")
     test_likes = likes.filter(F.col("side") == "test").drop("side")
     # Only k neighbors per title are needed: the top-k window keeps k rows per title
@@ -179,3 +182,36 @@ def evaluate(reviews: DataFrame, k: int = 3, weights: tuple[float, float] = (0.7
     """The holdout evaluation of a reviews DataFrame as one lazy plan, storing nothing:
     (n_lists, mean_hits, hit_rate), with train baskets as truth."""
     return summarize(lazy_scores(lazy_holdout(reviews, k, weights, seed)))
+
+
+def evaluate_holdout_by_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation for readers the model has never seen: (n_lists, mean_hits, hit_rate).
+
+    A seeded hash of the user id puts whole readers on one side. The model comes from the
+    train readers; each test reader's lists are scored against their own basket.
+    """
+    run = holdout_of(split_by_key(read_reviews(spark, data_dir).select("user_id", "score", "title"), ["user_id"]))
+    truth = user_baskets(run.test_likes).select(F.col("user_id").alias("user_key"), F.col("items").alias("titles"))
+    return summarize(score_lists(run.lists.withColumn("user_key", F.col("user_id")), truth, LIST_COLUMNS, extra_hit_max_size=None))
+
+
+def coverage_report(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
+    """For each list length, the share of catalog titles and of test seeds whose list the
+    model can fill: (k, n_titles, title_share, n_seeds, seed_share).
+
+    The catalog is every distinct title of the reviews. A share of nothing is null.
+    """
+    reviews = read_reviews(spark, data_dir)
+    run = lazy_holdout(reviews)
+    titles = reviews.select(F.coalesce("title", F.lit("")).alias("item")).distinct()
+    neighbors = pair_counts_from(run.train_likes).groupBy("item").agg(F.count("*").alias("n_neighbors"))
+    seeds = run.test_likes.groupBy("item").agg(F.count("*").alias("n_seeds"))
+    covered = titles.join(neighbors, "item", "left").join(seeds, "item", "left")
+    filled = {k: F.col("n_neighbors") >= k for k in ks}
+    totals = covered.agg(
+        F.count("*").alias("n_titles"), F.coalesce(F.sum("n_seeds"), F.lit(0)).alias("n_seeds"),
+        *[F.count(F.when(full, 1)).alias(f"titles_{k}") for k, full in filled.items()],
+        *[F.coalesce(F.sum(F.when(full, F.col("n_seeds"))), F.lit(0)).alias(f"seeds_{k}") for k, full in filled.items()])
+    return totals.select(F.inline(F.array(*[F.struct(
+        F.lit(k).alias("k"), F.col("n_titles"), F.try_divide(f"titles_{k}", "n_titles").alias("title_share"),
+        F.col("n_seeds"), F.try_divide(f"seeds_{k}", "n_seeds").alias("seed_share")) for k in ks])))

@@ -104,8 +104,8 @@ SPLIT_BOOK_REVIEWS_SQL = (
     "SELECT *, CASE WHEN " + _bucket(_ROW_KEY) + " < 70 THEN 'train' ELSE 'test' END AS side FROM book_reviews")
 
 
-def _holdout(k: int = 3, truth: str = "train") -> str:
-    split = f"split AS (SELECT *, {_bucket(_ROW_KEY)} < 70 AS is_train FROM book_reviews)"
+def _holdout(k: int = 3, truth: str = "train", is_train: str = f"{_bucket(_ROW_KEY)} < 70", source: str = "book_reviews") -> str:
+    split = f"split AS (SELECT *, {is_train} AS is_train FROM {source})"
     pos = (f"pos AS (SELECT user_id, coalesce(title, '') AS item, is_train FROM split "
            f"WHERE {_POSITIVE})")
     likes = "likes AS (SELECT DISTINCT user_id, item FROM pos WHERE is_train)"
@@ -145,6 +145,53 @@ EVALUATE_K_SWEEP_SQL = " UNION ALL ".join(
     f"avg(hits)::DOUBLE AS mean_hits, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS hit_rate "
     f"FROM scored HAVING count(*) > 0)" for k in range(1, 11))
 
+EVALUATE_HOLDOUT_BY_USER_SPLIT_SQL = (
+    _holdout(truth="test", is_train=f"{_bucket('user_id')} < 70").replace(
+        f"ON {_jtrim('l.user_id')} = {_jtrim('b.user_id')}", "ON l.user_id = b.user_id") + _SUMMARY)
+
+_TIMED = "(SELECT *, CAST(review_time AS HUGEINT) AS time FROM book_reviews WHERE regexp_full_match(review_time, '[0-9]+'))"
+
+_CUTOFF = (f"(SELECT min(a.time) FROM {_TIMED} a WHERE (SELECT count(*) FROM {_TIMED} b WHERE b.time <= a.time) * 100 "
+           f">= 70 * (SELECT count(*) FROM {_TIMED} c))")
+
+EVALUATE_TIME_HOLDOUT_SQL = _holdout(truth="test", is_train=f"time <= {_CUTOFF}", source=_TIMED) + _SUMMARY
+
+COMPARE_WITH_BESTSELLERS_SQL = _holdout(truth="test", is_train=f"time <= {_CUTOFF}", source=_TIMED) + (
+    ", held AS (SELECT item, count(*) AS baskets FROM likes WHERE user_id IN "
+    "(SELECT user_id FROM likes GROUP BY user_id HAVING count(*) >= 2) GROUP BY item), "
+    "best AS (SELECT list(item ORDER BY baskets DESC, item) AS items FROM held), "
+    "popular AS (SELECT l.user_id, list_filter(best.items, lambda t: t <> l.seed_item)[1:3] AS recs FROM lists l, best), "
+    f"compared AS (SELECT 'model' AS recommender, hits FROM scored UNION ALL "
+    f"SELECT 'bestsellers', {_hits('l.recs', 'b.items')} FROM popular l JOIN truth b ON {_jtrim('l.user_id')} = {_jtrim('b.user_id')}) "
+    "SELECT recommender, count(*) AS n_lists, avg(hits)::DOUBLE AS mean_hits, "
+    "avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS hit_rate FROM compared GROUP BY recommender")
+
+COVERAGE_REPORT_SQL = _holdout() + (
+    ", sizes AS (SELECT item, count(*) AS n FROM pairs GROUP BY item), "
+    "catalog AS (SELECT DISTINCT coalesce(title, '') AS item FROM book_reviews), "
+    "title_sizes AS (SELECT coalesce(n, 0) AS n FROM catalog LEFT JOIN sizes USING (item)), "
+    "seed_sizes AS (SELECT coalesce(n, 0) AS n FROM pos LEFT JOIN sizes USING (item) WHERE NOT is_train) "
+    "SELECT CAST(k AS INTEGER) AS k, (SELECT count(*) FROM title_sizes) AS n_titles, "
+    "(SELECT avg(CASE WHEN n >= k THEN 1.0 ELSE 0.0 END) FROM title_sizes) AS title_share, "
+    "(SELECT count(*) FROM seed_sizes) AS n_seeds, "
+    "(SELECT avg(CASE WHEN n >= k THEN 1.0 ELSE 0.0 END) FROM seed_sizes) AS seed_share FROM range(1, 11) t(k)")
+
+# ---- titles and reading lists --------------------------------------------------------
+
+MERGE_TITLE_SPELLINGS_SQL = (
+    "WITH counted AS (SELECT coalesce(title, '') AS title, count(*) AS n_reviews FROM book_reviews GROUP BY 1) "
+    f"SELECT title, first_value(title) OVER (PARTITION BY lower({_nows('title')}) ORDER BY n_reviews DESC, title) AS main_title, "
+    "n_reviews FROM counted")
+
+NEXT_READS_PER_READER_SQL = (
+    f"WITH {_likes()}, {_PAIRS}, reviewed AS (SELECT DISTINCT user_id, coalesce(title, '') AS item FROM book_reviews), "
+    "unread AS (SELECT l.user_id, l.item, p.neighbor, p.pair_count, row_number() OVER "
+    "(PARTITION BY l.user_id, l.item ORDER BY p.pair_count DESC, p.neighbor) AS place FROM likes l JOIN pairs p USING (item) "
+    "WHERE NOT EXISTS (SELECT 1 FROM reviewed r WHERE r.user_id = l.user_id AND r.item = p.neighbor)), "
+    "scores AS (SELECT user_id, neighbor AS title, CAST(sum(pair_count) AS BIGINT) AS score FROM unread WHERE place <= 3 GROUP BY 1, 2) "
+    "SELECT user_id, CAST(rank AS INTEGER) AS rank, title, score FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY user_id ORDER BY score DESC, title) AS rank FROM scores) WHERE rank <= 3")
+
 # ---- raw review lines ----------------------------------------------------------------
 
 HEADER = ("Id,Title,Price,User_id,profileName,review/helpfulness,review/score,"

@@ -14,16 +14,16 @@ from corec.operators.prepare import drop_anonymous, interactions, min_basket_siz
 from corec.operators.ranking import neighbor_weights, ranked_neighbors, top_k_lists, top_k_neighbors
 from corec.operators.recommend import recommend, seeds_from
 from corec.operators.scoring import expand_weights, join_truth, mean_hits, normalize_titles, score_lists, summarize, trimmed_user
-from corec.operators.split import split_reviews
+from corec.operators.split import split_by_key
 from corec.plans.common import run_dir
-from corec.plans.holdout import holdout_lists, lazy_holdout, train_holdout, truth_from
+from corec.plans.holdout import lazy_holdout, split_book_reviews, truth_from
 from corec.plans.model import liked_items, pair_counts_from
 from corec.sources.layouts import (
     basket_lines, model_lines, pair_count_lines, parse_basket_lines, parse_model_lines, parse_pair_lines,
     parse_rec_lines, parse_score_lines, rec_lines, score_lines,
 )
 from corec.sources.reviews import drop_malformed, scan_reviews
-from corec.sources.sinks import write_summary, write_table, write_text
+from corec.sources.sinks import write_summary, write_text
 from corec.sources.tables import REVIEW_COLUMNS, read_lines, read_reviews
 
 
@@ -113,20 +113,14 @@ def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- splits --------------------------------------------------------------------------
 
 def split_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review rows with their hash side, as two DataFrames joined back: (the ten
-    columns, side)."""
-    train, test = split_reviews(read_reviews(spark, data_dir), REVIEW_COLUMNS)
-    return train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+    """Review rows with their hash side, in one pass: (the ten columns, side)."""
+    return split_by_key(read_reviews(spark, data_dir), REVIEW_COLUMNS)
 
 
 def write_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the two sides of the hash split to their own folders and read them back."""
-    out = run_dir(spark, "write_splits", out_dir)
-    train, test = split_reviews(read_reviews(spark, data_dir), REVIEW_COLUMNS)
-    write_table(train, f"{out}/train")
-    write_table(test, f"{out}/test")
-    return (spark.read.schema(train.schema).parquet(f"{out}/train").withColumn("side", F.lit("train"))
-            .unionByName(spark.read.schema(test.schema).parquet(f"{out}/test").withColumn("side", F.lit("test"))))
+    """Write the two sides of the hash split to their own folders, in one pass, and read
+    them back."""
+    return split_book_reviews(spark, data_dir, run_dir(spark, "write_splits", out_dir))
 
 
 # ---- text round trips ----------------------------------------------------------------
@@ -156,8 +150,7 @@ def neighbor_lists_text_io(spark: SparkSession, data_dir: str, out_dir: str | No
 def recommendations_text_io(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Holdout lists written as recommendation lines and read back: (user_id, recs)."""
     out = run_dir(spark, "recommendations_text_io", out_dir)
-    recs = holdout_lists(spark, train_holdout(spark, read_reviews(spark, data_dir), out))
-    write_text(rec_lines(recs), f"{out}/recs_io")
+    write_text(rec_lines(lazy_holdout(read_reviews(spark, data_dir)).lists), f"{out}/recs_io")
     return parse_rec_lines(spark.read.text(f"{out}/recs_io"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corec.sources.sinks import path_exists
+
 # The ten fields of a review, in file order.
 REVIEW_COLUMNS = [
     "book_id", "title", "price", "user_id", "profile_name",
@@ -24,8 +26,12 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text lines with one column, ``value``."""
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, name))
+    """Raw text lines with one column, ``value``: the table ``<name>.parquet``, or where
+    there is none, the text file or folder ``<name>.txt``."""
+    path, text = table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}.txt"
+    if not path_exists(spark, path) and path_exists(spark, text):
+        return read_text_lines(spark, text)
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
