@@ -7,6 +7,8 @@ folder (it holds ``_SUCCESS``) or none.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,3 +98,26 @@ def write_store_version(spark: SparkSession, lines: DataFrame, store: str) -> st
     path = version_path(store, (versions[-1] + 1) if versions else 1)
     write_text(lines, path)
     return path
+
+
+# ---- snapshots of a table that streams keep current ----------------------------------
+
+def newest_snapshot(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(batches covered, path) of the finished snapshot that covers most; (0, None) if none.
+
+    A snapshot is a folder ``upto=<batches>-<unique id>``. It counts once Spark has committed
+    it, and one left half-written by a lost run is never touched again.
+    """
+    fs, folder = _filesystem(spark, root)
+    found = [(0, None)]
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        path = status.getPath()
+        name = path.getName()
+        if name.startswith("upto=") and fs.exists(path.suffix("/_SUCCESS")):
+            found.append((int(name[5:].split("-")[0]), path.toString()))
+    return max(found, key=lambda snapshot: snapshot[0])
+
+
+def write_snapshot(df: DataFrame, root: str, batches: int) -> None:
+    """Write a table as the snapshot that covers the first ``batches`` batches."""
+    write_table(df, f"{root}/upto={batches}-{uuid.uuid4().hex[:8]}")

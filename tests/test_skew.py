@@ -11,7 +11,7 @@ from corec.operators.pairs import coliked_pair_counts
 from corec.operators.recommend import recommend
 from corec.plans import reference_sql
 from corec.plans.model import fit_model
-from corec.streaming.jobs import new_pair_deltas
+from corec.streaming.jobs import new_pair_counts
 from tests.conftest import duck_for, normalized
 from tests.helpers import review, write_lines, write_reviews
 
@@ -49,12 +49,13 @@ def test_fit_model_with_a_reader_beyond_one_block(spark, tmp_path):
     assert normalized(got.collect()) == normalized(expected)
 
 
-def test_streamed_pair_deltas_spread_a_large_reader(spark):
+def test_streamed_pair_counts_spread_a_large_reader(spark):
     old = [f"o{i}" for i in range(30)]
     new = [f"n{i}" for i in range(12)]
-    changes = spark.createDataFrame([("hot", new, old), ("u1", ["x"], []), ("u2", ["y", "z"], ["x"])],
-                                    "user_id string, new array<string>, old array<string>")
-    got = {(r["item"], r["neighbor"]): r["delta"] for r in new_pair_deltas(changes, block_size=5).collect()}
+    likes = [(user, title, is_new) for user, news, olds in (("hot", new, old), ("u1", ["x"], []), ("u2", ["y", "z"], ["x"]))
+             for titles, is_new in ((news, True), (olds, False)) for title in titles]
+    changes = spark.createDataFrame(likes, "user_id string, item string, is_new boolean")
+    got = {(r["item"], r["neighbor"]): r["pair_count"] for r in new_pair_counts(changes, block_size=5).collect()}
     expected = Counter()
     for news, olds in ((new, old), (["x"], []), (["y", "z"], ["x"])):
         everyone = news + olds
