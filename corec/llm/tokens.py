@@ -1,9 +1,11 @@
 """Byte-pair encoding of whole texts through a table of distinct words, and decoding.
 
-Spark splits each text into the words that the tokenizer would split it into. In a task,
-every distinct word of a slice of documents is encoded once, and its ids are joined back
-to all positions where the word stands. Decoding joins each id to its piece of bytes.
-The texts never leave their partition, so encoding needs no shuffle.
+Spark splits each text into the words that the tokenizer would split it into. Documents are
+packed into slices: the slice's distinct words, and for every position the number of the
+word that stands there. One table holds the distinct words of all slices, and each is
+encoded once. Its ids are joined to the slices that hold the word, and put back by position.
+A frequent word is one row for each slice, so it makes no task larger than others. Decoding
+joins each id to its piece of bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corec.llm.rows import Stages
+
 #: Words of byte-level BPE vocabularies: English contractions, letters, digits and other
 #: characters, each with at most one space before it, and white space.
 WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: A slice ends with the document that reaches so many words.
+SLICE_WORDS = 500_000
+WORDS_AT_ONCE = 5_000
 DOCS_AT_ONCE = 512
-#: Words a task remembers between slices. Frequent words come early, so the table holds them.
-TABLE_SIZE = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -65,54 +69,86 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str], table: dict[str, list[int]]) -> list[list[int]]:
-    """The ids of distinct words, from the table or else encoded now."""
-    found = [table.get(w) for w in words]
-    missing = [i for i, ids in enumerate(found) if ids is None]
-    for start in range(0, len(missing), 5_000):
-        part = missing[start:start + 5_000]
-        for i, encoded in zip(part, tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False), strict=True):
-            found[i] = encoded.ids
-    room = TABLE_SIZE - len(table)
-    table.update((words[i], found[i]) for i in missing[:max(0, room)])
-    return found
-
-
-def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids) of every document, as the tokenizer encodes its whole text.
+def pack_slices(words: DataFrame, slice_words: int) -> DataFrame:
+    """Rows of (doc_id, words) packed into slices of documents.
 
-    A null text counts as empty and has no ids. Repeated rows give repeated results, rows
-    without an id keep their null id, and other columns are ignored whatever their names.
+    Each slice has its documents' ids, their numbers of words, its distinct words, and
+    ``numbers``: for each position in its texts, the number of the word there, compressed.
     """
-    text = F.coalesce(docs[text_col], F.lit(""))
-    words = docs.select(docs[id_col].cast("long").alias("doc_id"), split_words(text, special_tokens(tokenizer_json)).alias("words"))
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    def as_row(values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = _tokenizer(shipped.value), {}
         for batch in batches:
-            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
-                part = batch.slice(start, DOCS_AT_ONCE)
-                offsets = part.column(1).offsets.to_numpy()
+            offsets = batch.column(1).offsets.to_numpy()
+            first = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // slice_words, prepend=-1)).tolist()
+            for start, end in zip(first, [*first[1:], batch.num_rows], strict=False):
+                part = batch.slice(start, end - start)
                 found = part.column(1).flatten().dictionary_encode()
-                ids = _encode_words(tokenizer, found.dictionary.to_pylist(), table)
-                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
-                position, ends = _spread(found.indices.to_numpy(), lengths)
+                numbers = found.indices.to_numpy().astype(np.min_scalar_type(len(found.dictionary)))
+                packed = pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(flat[position]))],
-                    ["doc_id", "ids"])
+                    [as_row(part.column(0)), as_row(pa.array(np.diff(offsets[start:end + 1]), pa.int32())), packed, as_row(found.dictionary)],
+                    ["doc_ids", "sizes", "numbers", "words"])
+
+    return words.mapInArrow(run, "doc_ids array<long>, sizes array<int>, numbers binary, words array<string>")
+
+
+def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
+    """(word, ids) of every row of (word)."""
+    shipped = words.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(shipped.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
+                part = batch.column(0).slice(start, WORDS_AT_ONCE)
+                encoded = tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
+                yield pa.RecordBatch.from_arrays([part, pa.array([e.ids for e in encoded], pa.list_(pa.int32()))], ["word", "ids"])
 
-    return words.mapInArrow(run, "doc_id long, ids array<int>")
+    return words.mapInArrow(run, "word string, ids array<int>")
 
 
-def _spread(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For a sequence of words, where each of their ids lies in the table's flat ids, and
-    how many ids stand before each word and after the last."""
-    starts = np.concatenate(([0], np.cumsum(lengths)))
-    counts = lengths[words]
-    ends = np.concatenate(([0], np.cumsum(counts)))
-    return np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], counts), ends
+def unpack_slices(slices: DataFrame) -> DataFrame:
+    """(doc_id, ids) of every document of (doc_ids, sizes, numbers, encoded).
+
+    ``encoded`` holds (number, ids) of each distinct word of the slice, in any order.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                doc_ids, sizes, encoded = (batch.column(i).slice(row, 1).flatten() for i in (0, 1, 3))
+                number, ids = encoded.flatten()
+                edges = ids.offsets.to_numpy()
+                order = np.argsort(number.to_numpy())
+                starts, lengths = (edges[:-1] - edges[0])[order], np.diff(edges)[order]
+                word_edges = np.concatenate(([0], np.cumsum(sizes.to_numpy())))
+                kind = np.min_scalar_type(len(order))
+                words = np.frombuffer(pa.decompress(batch.column(2)[row].as_py(), int(word_edges[-1]) * kind.itemsize, "zstd"), kind)
+                counts = lengths[words]
+                ends = np.concatenate(([0], np.cumsum(counts)))
+                position = np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], counts)
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids, pa.ListArray.from_arrays(pa.array(ends[word_edges], pa.int32()), ids.flatten().take(pa.array(position)))], ["doc_id", "ids"])
+
+    return slices.select("doc_ids", "sizes", "numbers", "encoded").mapInArrow(run, "doc_id long, ids array<int>")
+
+
+def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", slice_words: int = SLICE_WORDS) -> DataFrame:
+    """(doc_id, ids) of every document, as the tokenizer encodes its whole text.
+
+    A null text counts as empty and has no ids. Repeated rows give repeated results, rows
+    without an id keep their null id, and other columns are ignored whatever their names.
+    """
+    stages = Stages(docs.sparkSession, "encoding")
+    text = F.coalesce(docs[text_col], F.lit(""))
+    words = docs.select(docs[id_col].cast("long").alias("doc_id"), split_words(text, special_tokens(tokenizer_json)).alias("words"))
+    slices = stages.store(pack_slices(words, slice_words).select(F.monotonically_increasing_id().alias("slice"), "*"))
+    held = slices.select("slice", F.posexplode("words").alias("number", "word"))
+    table = stages.store(encode_words(held.select("word").distinct(), tokenizer_json))
+    encoded = held.join(table, "word").groupBy("slice").agg(F.collect_list(F.struct("number", "ids")).alias("encoded"))
+    nothing = F.array().cast("array<struct<number:int,ids:array<int>>>")  # for slices of texts without words
+    return unpack_slices(slices.drop("words").join(encoded, "slice", "left").withColumn("encoded", F.coalesce("encoded", nothing)))
 
 
 def byte_of_character() -> dict[str, int]:
