@@ -2,10 +2,10 @@
 
 Spark splits each text into the words that the tokenizer would split it into. Documents are
 packed into slices: the slice's distinct words, and for every position the number of the
-word that stands there. One table holds the distinct words of all slices, and each is
-encoded once. Its ids are joined to the slices that hold the word, and put back by position.
-A frequent word is one row for each slice, so it makes no task larger than others. Decoding
-joins each id to its piece of bytes.
+word that stands there. The words of all slices are sorted into one table, in which each
+distinct word is encoded once. The ids return to the slices that hold the word, and are put
+back by position. A frequent word has one row for each slice, however often it occurs.
+Decoding joins each id to its piece of bytes.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from corec.llm.rows import Stages
 WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: A slice ends with the document that reaches so many words.
-SLICE_WORDS = 500_000
-WORDS_AT_ONCE = 5_000
+SLICE_WORDS = 1_000_000
+#: Encoded words that a task gathers before it sends them back to their slices.
+WORDS_AT_ONCE = 500_000
 DOCS_AT_ONCE = 512
 
 
@@ -69,16 +70,19 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
+def _row(values: pa.Array) -> pa.ListArray:
+    """One row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def pack_slices(words: DataFrame, slice_words: int) -> DataFrame:
     """Rows of (doc_id, words) packed into slices of documents.
 
     Each slice has its documents' ids, their numbers of words, its distinct words, and
     ``numbers``: for each position in its texts, the number of the word there, compressed.
     """
-    def as_row(values: pa.Array) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=9)
         for batch in batches:
             offsets = batch.column(1).offsets.to_numpy()
             first = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // slice_words, prepend=-1)).tolist()
@@ -86,42 +90,64 @@ def pack_slices(words: DataFrame, slice_words: int) -> DataFrame:
                 part = batch.slice(start, end - start)
                 found = part.column(1).flatten().dictionary_encode()
                 numbers = found.indices.to_numpy().astype(np.min_scalar_type(len(found.dictionary)))
-                packed = pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary())
+                packed = pa.array([codec.compress(numbers.tobytes(), asbytes=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [as_row(part.column(0)), as_row(pa.array(np.diff(offsets[start:end + 1]), pa.int32())), packed, as_row(found.dictionary)],
+                    [_row(part.column(0)), _row(pa.array(np.diff(offsets[start:end + 1]), pa.int32())), packed, _row(found.dictionary)],
                     ["doc_ids", "sizes", "numbers", "words"])
 
     return words.mapInArrow(run, "doc_ids array<long>, sizes array<int>, numbers binary, words array<string>")
 
 
 def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """(word, ids) of every row of (word)."""
+    """The ids of rows of (slice, number, word), which are sorted by word.
+
+    Results are gathered by slice: the numbers of words, how many ids each has, and the ids.
+    """
     shipped = words.sparkSession.sparkContext.broadcast(tokenizer_json)
 
+    def by_slice(held: list[tuple]) -> pa.RecordBatch:
+        slices, numbers, sizes = (np.concatenate([part[i] for part in held]) for i in range(3))
+        ids = pa.concat_arrays([part[3] for part in held])
+        order = np.argsort(slices, kind="stable")
+        first = np.flatnonzero(np.diff(slices[order], prepend=-1))
+        edges = pa.array(np.append(first, len(order)), pa.int32())
+        ids = ids.take(pa.array(order))
+        id_edges = pa.array(np.concatenate(([0], np.cumsum(sizes[order])))[edges.to_numpy()], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(slices[order][first]), pa.ListArray.from_arrays(edges, pa.array(numbers[order], pa.int32())),
+             pa.ListArray.from_arrays(edges, pa.array(sizes[order], pa.int32())), pa.ListArray.from_arrays(id_edges, ids.flatten())],
+            ["slice", "word_numbers", "id_counts", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shipped.value)
+        tokenizer, held, last = _tokenizer(shipped.value), [], (None, None)
         for batch in batches:
-            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.column(0).slice(start, WORDS_AT_ONCE)
-                encoded = tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([part, pa.array([e.ids for e in encoded], pa.list_(pa.int32()))], ["word", "ids"])
-
-    return words.mapInArrow(run, "word string, ids array<int>")
+            if not batch.num_rows:
+                continue
+            found = batch.column(2).dictionary_encode()
+            distinct = found.dictionary.to_pylist()
+            known = [last[1]] if distinct[0] == last[0] else []  # a word may go on from the batch before
+            known += [e.ids for e in tokenizer.encode_batch_fast(distinct[len(known):], add_special_tokens=False)]
+            last = distinct[-1], known[-1]
+            ids = pa.array(known, pa.list_(pa.int32())).take(found.indices)
+            held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.diff(ids.offsets.to_numpy()), ids))
+            if sum(len(part[0]) for part in held) >= WORDS_AT_ONCE:
+                yield by_slice(held)
+                held = []
+        if held:
+            yield by_slice(held)
+
+    return words.mapInArrow(run, "slice long, word_numbers array<int>, id_counts array<int>, ids array<int>")
 
 
 def unpack_slices(slices: DataFrame) -> DataFrame:
-    """(doc_id, ids) of every document of (doc_ids, sizes, numbers, encoded).
-
-    ``encoded`` holds (number, ids) of each distinct word of the slice, in any order.
-    """
+    """(doc_id, ids) of every document of slices with their encoded words, in any order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_ids, sizes, encoded = (batch.column(i).slice(row, 1).flatten() for i in (0, 1, 3))
-                number, ids = encoded.flatten()
-                edges = ids.offsets.to_numpy()
-                order = np.argsort(number.to_numpy())
-                starts, lengths = (edges[:-1] - edges[0])[order], np.diff(edges)[order]
+                doc_ids, sizes, word_numbers, id_counts, ids = (batch.column(i).slice(row, 1).flatten() for i in (0, 1, 3, 4, 5))
+                order = np.argsort(word_numbers.to_numpy())
+                lengths = id_counts.to_numpy()
+                starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
                 word_edges = np.concatenate(([0], np.cumsum(sizes.to_numpy())))
                 kind = np.min_scalar_type(len(order))
                 words = np.frombuffer(pa.decompress(batch.column(2)[row].as_py(), int(word_edges[-1]) * kind.itemsize, "zstd"), kind)
@@ -129,9 +155,9 @@ def unpack_slices(slices: DataFrame) -> DataFrame:
                 ends = np.concatenate(([0], np.cumsum(counts)))
                 position = np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], counts)
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids, pa.ListArray.from_arrays(pa.array(ends[word_edges], pa.int32()), ids.flatten().take(pa.array(position)))], ["doc_id", "ids"])
+                    [doc_ids, pa.ListArray.from_arrays(pa.array(ends[word_edges], pa.int32()), ids.take(pa.array(position)))], ["doc_id", "ids"])
 
-    return slices.select("doc_ids", "sizes", "numbers", "encoded").mapInArrow(run, "doc_id long, ids array<int>")
+    return slices.select("doc_ids", "sizes", "numbers", "word_numbers", "id_counts", "ids").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", slice_words: int = SLICE_WORDS) -> DataFrame:
@@ -144,11 +170,11 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     text = F.coalesce(docs[text_col], F.lit(""))
     words = docs.select(docs[id_col].cast("long").alias("doc_id"), split_words(text, special_tokens(tokenizer_json)).alias("words"))
     slices = stages.store(pack_slices(words, slice_words).select(F.monotonically_increasing_id().alias("slice"), "*"))
-    held = slices.select("slice", F.posexplode("words").alias("number", "word"))
-    table = stages.store(encode_words(held.select("word").distinct(), tokenizer_json))
-    encoded = held.join(table, "word").groupBy("slice").agg(F.collect_list(F.struct("number", "ids")).alias("encoded"))
-    nothing = F.array().cast("array<struct<number:int,ids:array<int>>>")  # for slices of texts without words
-    return unpack_slices(slices.drop("words").join(encoded, "slice", "left").withColumn("encoded", F.coalesce("encoded", nothing)))
+    held = slices.select("slice", F.posexplode("words").alias("number", "word")).repartition("word").sortWithinPartitions("word")
+    parts = encode_words(held, tokenizer_json).groupBy("slice").agg(F.collect_list(F.struct("word_numbers", "id_counts", "ids")).alias("parts"))
+    joined = slices.drop("words").join(parts, "slice", "left")  # slices of texts without words have no parts
+    return unpack_slices(joined.select("doc_ids", "sizes", "numbers", *[
+        F.coalesce(F.flatten(F.col("parts")[c]), F.array().cast("array<int>")).alias(c) for c in ("word_numbers", "id_counts", "ids")]))
 
 
 def byte_of_character() -> dict[str, int]:
