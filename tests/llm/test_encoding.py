@@ -7,7 +7,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from corec.llm.tokens import decode, encode, read_tokenizer
+from corec.llm.tokens import DOCS_AT_ONCE, decode, encode, read_tokenizer
 from tests.llm.odd_rows import ODD, documents
 
 TEXTS = ["", None, "Hello  world\n\n  it's 2024!", "<|endoftext|>", "a <|endoftext|>  b..<|endoftext|>'s", "we'll 'sx ''s <|endof", "tabs\t\t x\r\n",
@@ -23,13 +23,12 @@ def test_ids_and_texts_equal_the_library(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
 
 
-def test_slices_share_one_table_of_words(spark):
+def test_slices_of_one_task_share_their_words(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     described, library = read_tokenizer(path), Tokenizer.from_file(path)
-    rows = [(i, " ".join(f"word{(i * k) % 97} the" for k in range(i % 40))) for i in range(300)]
-    for slice_words in (1, 50, 100_000):
-        got = {r["doc_id"]: r["ids"] for r in encode(documents(spark, rows).repartition(3), described, slice_words=slice_words).collect()}
-        assert got == {i: library.encode(t, add_special_tokens=False).ids for i, t in rows}
+    rows = [(i, " ".join(f"word{(i * k) % 97} the" for k in range(i % 40))) for i in range(2 * DOCS_AT_ONCE + 5)]
+    got = {r["doc_id"]: r["ids"] for r in encode(documents(spark, rows).coalesce(1), described).collect()}
+    assert got == {i: library.encode(t, add_special_tokens=False).ids for i, t in rows}
 
 
 def test_empty_table(spark):
