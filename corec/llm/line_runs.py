@@ -9,8 +9,9 @@ and leaves the array.
 
 Suffixes with a longest common prefix of at least ``min_words`` words form an interval of
 the array. The interval's first suffix in document order is the original, and the common
-lines at every other one are a later copy. Together the intervals cover every maximal
-repeated run of that size.
+lines at every other one are a later copy. It is enough to compare the runs that just reach
+``min_words``, counted forward from their first line or backward from their last. Every line
+of a longer repeated run lies in one of these that is repeated with it.
 """
 
 from __future__ import annotations
@@ -26,24 +27,26 @@ from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
 MIN_WORDS = 50
 
 
-def line_ids(text: str | None, min_words: int) -> list[tuple[int, int]]:
-    """(hash, reach) of each line. ``reach`` is the number of lines from this one on that
-    hold ``min_words`` words together, or 0 where the rest of the text has fewer."""
+def line_ids(text: str | None, min_words: int) -> list[tuple[int, int, int]]:
+    """(hash, reach, far) of each line. ``reach`` is the number of lines from this one on that
+    hold ``min_words`` words together, and up to ``far`` lines they would not without this
+    one. Both are 0 where the rest of the text has fewer words."""
     lines = (text or "").encode().split(b"\n")
     words = np.cumsum([0, *(len(line.split()) for line in lines)])
     ends = np.searchsorted(words, words[:-1] + max(min_words, 1))
-    reach = np.where(ends <= len(lines), ends - np.arange(len(lines)), 0)
-    return [(xxhash.xxh64_intdigest(line) - (1 << 63), r) for line, r in zip(lines, reach.tolist(), strict=True)]
+    furthest = np.maximum(ends, np.append(ends[1:], len(lines) + 1) - 1)
+    reach, far = (np.where(ends <= len(lines), x - np.arange(len(lines)), 0).tolist() for x in (ends, furthest))
+    return [(xxhash.xxh64_intdigest(line) - (1 << 63), r, f) for line, r, f in zip(lines, reach, far, strict=True)]
 
 
 def _ranked(pairs: DataFrame, stages: Stages) -> DataFrame:
-    """(doc, line, reach, rank) of the suffixes whose (first, second) is not unique.
+    """(doc, line, reach, far, rank) of the suffixes whose (first, second) is not unique.
 
     Ranks follow the order of the pairs, with gaps.
     """
     repeated = pairs.groupBy("first", "second").agg(F.count("*").alias("times")).where("times > 1")
     ranks = stages.store(repeated.orderBy("first", "second").select("first", "second", F.monotonically_increasing_id().alias("rank")))
-    return stages.store(pairs.join(ranks, ["first", "second"]).select("doc", "line", "reach", "rank"))
+    return stages.store(pairs.join(ranks, ["first", "second"]).select("doc", "line", "reach", "far", "rank"))
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -51,21 +54,23 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     stages = Stages(docs.sparkSession, "line-runs")
     texts = stages.store(map_rows(docs.select(*keyed(docs, id_col, text_col), docs[text_col].alias("whole")),
                                   lambda: lambda key_id, key_text, text: (key_id, key_text, line_ids(text, min_words)),
-                                  "key_id long, key_text long, lines array<struct<hash:long,reach:int>>")
+                                  "key_id long, key_text long, lines array<struct<hash:long,reach:int,far:int>>")
                          .dropDuplicates(["key_id", "key_text"]).orderBy(F.col("key_id").asc_nulls_last(), "key_text")
                          .select(F.monotonically_increasing_id().alias("doc"), "key_id", "key_text", "lines"))
     first_lines = texts.select("doc", F.posexplode("lines").alias("line", "x")).select(
-        "doc", "line", "x.reach", F.col("x.hash").alias("first"), F.lit(0).cast("long").alias("second"))
+        "doc", "line", "x.reach", "x.far", F.col("x.hash").alias("first"), F.lit(0).cast("long").alias("second"))
     suffixes = _ranked(first_lines, stages)
     length, runs = 1, None
     while True:
         # A run of up to twice the ranked length is named by the ranks of its two overlapping ends.
-        ending = suffixes.where((F.col("reach") >= length) & (F.col("reach") < 2 * length))
+        reaches = F.sequence(F.greatest("reach", F.lit(length)), F.least("far", F.lit(2 * length - 1)))
+        ending = (suffixes.where((F.col("far") >= length) & (F.col("reach") < 2 * length))
+                  .select("doc", "line", "rank", F.explode(reaches).alias("reach")))
         last = suffixes.select("doc", F.col("line").alias("at"), F.col("rank").alias("last"))
         named = (ending.withColumn("at", F.col("line") + F.col("reach") - length).join(last, ["doc", "at"])
                  .select("doc", "line", "reach", "rank", "last", F.lit(length).alias("length")))
         runs = named if runs is None else runs.unionByName(named)
-        if suffixes.where(F.col("reach") >= 2 * length).isEmpty():
+        if suffixes.where(F.col("far") >= 2 * length).isEmpty():
             break
         second = suffixes.select("doc", (F.col("line") - length).alias("line"), F.col("rank").alias("second"))
         suffixes = _ranked(suffixes.withColumnRenamed("rank", "first").join(second, ["doc", "line"]), stages)

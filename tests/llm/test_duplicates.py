@@ -64,16 +64,17 @@ def test_near_duplicates_of_odd_documents(spark):
 
 
 def plain_copies(rows, least):
-    """Lines to remove from each text, by comparing every run of lines that just reaches ``least`` words."""
-    first, removed = {}, defaultdict(set)
+    """Lines to remove from each text: all of every run of at least ``least`` words that stands earlier too, however long."""
+    removed, places = defaultdict(set), defaultdict(list)
     for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
         lines = (text or "").split("\n")
-        for start in range(len(lines)):
-            end = next((e for e in range(start + 1, len(lines) + 1) if sum(len(x.split()) for x in lines[start:e]) >= least), None)
-            if end:
-                doc, line = first.setdefault(tuple(lines[start:end]), ((i, text), start))
-                if (doc, line) != ((i, text), start) and (doc != (i, text) or start >= line + end - start):
-                    removed[i, text] |= set(range(start, end))
+        for start, line in enumerate(lines):
+            for other, at in places[line]:
+                most = len(lines) if other is not lines else start - at  # a copy starts after its original has ended
+                size = next((k for k, (x, y) in enumerate(zip(lines[start:], other[at:])) if x != y or k == most), min(len(lines) - start, len(other) - at, most))
+                if sum(len(x.split()) for x in lines[start:start + size]) >= least:
+                    removed[i, text] |= set(range(start, start + size))
+            places[line].append((lines, start))
     return removed
 
 
@@ -88,6 +89,12 @@ def test_line_runs_equal_brute_force(spark):
         assert row["text"] == "\n".join(x for k, x in enumerate(text.split("\n")) if k not in row["removed_lines"])
 
 
+def test_later_copies_lose_the_end_of_a_passage_too(spark):
+    passage = "\n".join(" ".join(f"{name}{i}" for i in range(count)) for name, count in (("a", 5), ("b", 60), ("c", 45), ("d", 0), ("e", 3)))
+    rows = [(1, f"one\n{passage}\ntwo"), (2, f"three\n{passage}\nfour")]
+    assert {r["doc_id"]: r["text"] for r in line_runs.remove_later_copies(documents(spark, rows)).collect()} == {1: rows[0][1], 2: "three\nfour"}
+
+
 def test_line_runs_of_odd_documents(spark):
     docs = documents(spark, [*ODD, (8, "word " * 60_000)])
     found = {(r["doc_id"]): r["text"] for r in line_runs.remove_later_copies(docs).collect()}
