@@ -4,7 +4,7 @@ Two fixed rules fail a document: fewer than fifty words, or more than half of it
 three-word sequences that it repeats. Beyond them, boilerplate is found across documents:
 each line is normalised and hashed, the distinct documents of a host that hold it are
 counted, lines above the limit are removed, and documents that lose most of their words
-this way are rejected.
+this way are rejected. A long line may be a passage worth reading, so one text keeps it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
 MIN_WORDS = 50
 #: A host's boilerplate line stands in over this share of its distinct documents, and in over this many.
 LINE_SHARE, LINE_DOCS = 0.1, 20
-#: Longer lines are passages; repeats of those are left to deduplication, which keeps one copy.
+#: Longer lines are passages; they stay in the first text of the host that passes without them being judged.
 LINE_WORDS = 40
 #: A document is depleted when boilerplate held over this share of its words.
 DEPLETED = 0.7
@@ -75,26 +75,37 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 
     A null text has no words and fails. Documents without a host form one host. Copies of
     a text count as one document of the host, so a text that was copied often is no
-    boilerplate. Repeated rows give repeated results; other columns are ignored.
+    boilerplate. A passage of the host's boilerplate stays in one text, which is not rejected
+    for its passages. Repeated rows give repeated results; other columns are ignored.
     """
     stages = Stages(docs.sparkSession, "quality")
     measured = stages.store(map_rows(
         docs.select(*keyed(docs, id_col, text_col), F.coalesce(F.xxhash64(docs[host_col].cast("string")), F.lit(0)).alias("host"), docs[text_col].alias("whole")),
         lambda: lambda key_id, key_text, host, text: (key_id, key_text, host, *text_statistics(text)),
         f"key_id long, key_text long, host long, {STATISTICS}, lines array<struct<hash:long,words:int>>"))
-    short = F.filter("lines", lambda x: x["words"].between(1, LINE_WORDS))
-    held = (measured.select("host", "key_text", F.explode(F.array_distinct(F.transform(short, lambda x: x["hash"]))).alias("hash"))
+    own = F.transform(F.filter("lines", lambda x: x["words"] > 0), lambda x: x["hash"])
+    held = (measured.select("host", "key_text", F.explode(F.array_distinct(own)).alias("hash"))
             .distinct().groupBy("host", "hash").agg(F.count("*").alias("docs")).where(F.col("docs") > LINE_DOCS))
     sizes = measured.select("host", "key_text").distinct().groupBy("host").agg(F.count("*").alias("all_docs"))
     # At most 1 / LINE_SHARE times the mean lines of a document pass for each host.
     boilerplate = stages.store(held.join(sizes, "host").where(F.col("docs") > F.col("all_docs") * LINE_SHARE)
                                .groupBy("host").agg(F.collect_set("hash").alias("common")))
-    common = F.coalesce("common", F.array().cast("array<long>"))
-    judged = measured.join(boilerplate, "host", "left").withColumn(
-        "removed", F.filter(F.transform("lines", lambda x, i: F.when(x["words"].between(1, LINE_WORDS) & F.array_contains(common, x["hash"]), i)),
-                            lambda i: i.isNotNull()))
-    lost = F.aggregate("removed", F.lit(0), lambda total, i: total + F.get("lines", i)["words"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    shared = F.filter("lines", lambda x: (x["words"] > 0) & F.array_contains("common", x["hash"]))
+    passages = F.transform(F.filter("shared", lambda x: x["words"] > LINE_WORDS), lambda x: x["hash"])
+    lost = F.aggregate("shared", F.lit(0), lambda total, x: total + F.when(x["words"] > LINE_WORDS, 0).otherwise(x["words"]))
+    first = F.min(F.struct(F.col("key_id").isNull(), "key_id", "key_text"))["key_text"]
+    homes = (measured.join(boilerplate, "host").withColumn("shared", shared).where(~failed & (lost <= DEPLETED * F.col("n_words")))
+             .select("host", "key_id", "key_text", F.explode(passages).alias("hash")).groupBy("host", "hash").agg(first.alias("home"))
+             .groupBy("host").agg(F.collect_list(F.struct("hash", "home")).alias("homes")))
+    hosts = stages.store(boilerplate.join(homes, "host", "left"))
+    stays = F.transform(F.filter("homes", lambda x: x["home"] == F.col("key_text")), lambda x: x["hash"])
+    judged = (measured.join(hosts, "host", "left").withColumn("stays", F.coalesce(stays, F.array().cast("array<long>")))
+              .withColumn("common", F.array_except(F.coalesce("common", F.array().cast("array<long>")), "stays"))
+              .withColumn("removed", F.filter(F.transform("lines", lambda x, i: F.when((x["words"] > 0) & F.array_contains("common", x["hash"]), i)),
+                                              lambda i: i.isNotNull())))
+    counted = lambda words: F.when((F.size("stays") > 0) & (words > LINE_WORDS), 0).otherwise(words)
+    lost = F.aggregate("removed", F.lit(0), lambda total, i: total + counted(F.get("lines", i)["words"]))
     return judged.select("key_id", "key_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & (lost <= DEPLETED * F.col("n_words"))).alias("kept"), "removed")
 

@@ -41,6 +41,14 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert kept[3] == words(3, 100) and kept[200] == rows[50][1]
 
 
+def test_long_boilerplate_stays_in_one_document(spark):
+    notice = words("notice", 60)
+    rows = [(i, f"{notice}\n{words(i, 100)}") for i in range(30)]             # most of their words are their own
+    rows += [(100 + i, f"{notice}\n{words(i + 100, 9)}") for i in range(10)]  # little but the notice
+    kept = {r["doc_id"]: r["text"] for r in apply_rules(documents(spark, rows)).collect()}
+    assert kept == {0: rows[0][1], **{i: words(i, 100) for i in range(1, 30)}}
+
+
 def test_odd_documents(spark):
     docs = documents(spark, ODD)
     judged = judge(docs).collect()
