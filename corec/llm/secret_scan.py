@@ -5,7 +5,8 @@ Three formats are always reported: an assignment to a name such as ``password``
 them, a window slides over every long string of key-like characters. The Shannon entropy
 of the window is kept up to date by adding the character that enters and removing the one
 that leaves. Each character class has its own threshold, since sixteen symbols cannot
-reach the entropy of sixty-four. Well-known harmless shapes are suppressed.
+reach the entropy of sixty-four. Names and paths reach it too, but most of their letter pairs
+are those of words, so such windows are passed over, as are well-known harmless shapes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -28,10 +30,18 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-#: Least entropy in bits of a window of twenty characters, for each character class.
-THRESHOLDS = {"hex": 3.2, "one_case": 3.75, "mixed": 3.85}
-#: Harmless shapes: UUIDs, runs of digits, dashed or underscored words, and placeholders.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|[A-Za-z]+(?:[-_/][A-Za-z]+)*"
+#: Least entropy in bits of a window of twenty characters, for each character class. Of random
+#: strings of that length with letters and digits, 99 % reach it.
+THRESHOLDS = {"hex": 2.87, "one_case": 3.38, "mixed": 3.64}
+#: Letter pairs that are frequent in English, French, German or Spanish text or in program code: a first letter, then all second ones.
+WORD_PAIRS = frozenset(group[0] + second for group in (
+    "aabcdeilmnoprstu baelo caehiklot daeiotu eabcdefhilmnopqrstuvxz faio gae habceghiklnorstvw iaceflmnorst ja ke laefilosuy maeiop "
+    "nabcdeghiklmnopqrstuvwz oacdefimnprstu paeflort qu rabceghinorstu sabcdeghijlmoqrstu taehinorstuyz uaeilnoprstx vaeio wahi xaeo yp zu"
+).split() for second in group[1:])
+#: A window reads like words when at least this share of its pairs of letters or digits are such pairs.
+WORDLIKE = 0.5
+#: Harmless shapes: UUIDs, runs of digits, and placeholders.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+"
                      r"|.*(?:example|placeholder|changeme|xxxxx).*", re.I | re.S)
 
 _BITS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
@@ -58,12 +68,17 @@ def character_class(text: str) -> str:
     return "mixed" if text.lower() != text and text.upper() != text else "one_case"
 
 
+def reads_like_words(text: str) -> bool:
+    pairs = [a + b in WORD_PAIRS for a, b in pairwise(text.lower()) if a.isalnum() and b.isalnum()]
+    return sum(pairs) >= WORDLIKE * len(pairs)
+
+
 def looks_random(text: str) -> bool:
-    """Whether any window of a candidate string reaches the threshold of the string's class."""
-    if not any("0" <= c <= "9" for c in text) or ALLOWED.fullmatch(text):
+    """Whether any window of a candidate string reaches the threshold of the string's class and does not read like words."""
+    if ALLOWED.fullmatch(text):
         return False
     least = THRESHOLDS[character_class(text)]
-    return any(entropy >= least for entropy in window_entropies(text))
+    return any(entropy >= least and not reads_like_words(text[i:i + WINDOW]) for i, entropy in enumerate(window_entropies(text)))
 
 
 def secret_spans(text: str | None) -> list[tuple]:

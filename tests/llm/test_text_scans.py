@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from string import ascii_letters, ascii_lowercase, digits
 
 import numpy as np
 import pytest
 
 from corec.llm.boosting import BoostedTrees
 from corec.llm.personal_data import KINDS, examples, find_personal_data, personal_spans, trained_model
-from corec.llm.secret_scan import find_secrets, secret_spans, window_entropies
+from corec.llm.secret_scan import find_secrets, looks_random, secret_spans, window_entropies
 from tests.llm.odd_rows import ODD, documents
 
 
@@ -78,6 +79,24 @@ def test_random_strings_are_added_and_harmless_ones_are_not():
     assert not secret_spans("123e4567-e89b-12d3-a456-426614174000 some_long_snake_case_name_1 2021-01-01-2022-02-02-1")
 
 
+@pytest.mark.parametrize(("symbols", "least"), [
+    (ascii_lowercase + digits, 0.97), (ascii_letters + digits, 0.97), (ascii_letters + digits + "+/", 0.96), ("0123456789ABCDEF", 0.97), (ascii_letters, 0.87)])
+def test_most_random_strings_of_each_class_and_length_are_found(symbols, least):
+    rng = random.Random(12)  # the keys are made up for the test
+    for length in (20, 24, 32):
+        keys = ["".join(rng.choices(symbols, k=length)) for _ in range(2000)]
+        assert sum(map(looks_random, keys)) >= least * len(keys), length
+
+
+def test_names_and_paths_are_no_secrets():
+    rng = random.Random(13)
+    words = ("the user account settings page shows every order with its date and total price while search results list number of items in "
+             "store please read our privacy notice before you continue reading about travel garden kitchen history music science").split()
+    styles = ["_".join, "-".join, "/".join, lambda w: "".join(x.title() for x in w), lambda w: "-".join(w) + f"-{rng.randrange(10000)}"]
+    names = [rng.choice(styles)(rng.choices(words, k=rng.randint(5, 8))) for _ in range(3000)]
+    assert sum(map(looks_random, names)) <= 0.01 * len(names)
+
+
 @pytest.mark.parametrize("find", [find_personal_data, find_secrets])
 def test_odd_documents(spark, find):
     got = find(documents(spark, ODD)).collect()
