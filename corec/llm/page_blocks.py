@@ -9,13 +9,15 @@ from html import unescape
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][A-Za-z0-9:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HINT = re.compile("class|id|role", re.I)
-#: Their content is no text of the page.
-HIDDEN = frozenset("script style title template noscript textarea select button svg iframe object".split())
+#: Their content is no text of the page, and ends only at their own end tag.
+HIDDEN = frozenset("script style title template noscript textarea iframe".split())
+#: Their content is no text of the page either, but they also end with the element around them.
+CONTROLS = frozenset("select button svg object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: What closes an open element of the same kind, up to the nearest of its containers.
-CONTAINERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
+CONTAINERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "button": set(), "select": set()}
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,8 @@ def blocks(html: str | None) -> list[Block]:
 
     def add(raw: str) -> None:
         nonlocal around, linked
+        if not CONTROLS.isdisjoint(names):
+            return
         text = unescape(raw) if "&" in raw else raw
         if text.strip():
             around = around or tuple(path)
@@ -98,8 +102,9 @@ def blocks(html: str | None) -> list[Block]:
         elif name not in VOID and not attributes.endswith("/"):
             if name in CONTAINERS:
                 close(name, CONTAINERS[name])
-            elif name not in INLINE and "p" in names:
-                close("p", {n for n in names if n not in INLINE and n != "p"})
+            elif name not in INLINE and name not in CONTROLS and "p" in names:
+                unclosed = {"p", "button", "select", "svg"} if name == "p" else {"p"}
+                close("p", {n for n in names if n not in INLINE and n not in unclosed})
             names.append(name)
             path.append(_described(name, attributes))
     add(html[text_from:])

@@ -36,6 +36,16 @@ def test_blocks_of_broken_markup():
     assert blocks(None) == blocks("<div class='") == []
 
 
+def test_hidden_elements_end_with_the_element_around_them():
+    texts = lambda html: [b.text for b in blocks(html)]
+    assert texts("<div><p>a <svg width='1'/> b</p><p>c</p></div>") == ["a", "b", "c"]
+    for name in ("button", "select", "object", "svg"):
+        assert texts(f"<div><p>a <{name}>no</p><p>b</p></div>c") == ["a", "b", "c"]
+        assert texts(f"<ul><li>a <{name}>no<li>b</ul>c") == ["a", "b", "c"]
+        assert texts(f"<p>a <{name}><div>no</div> no</{name}> b</p>") == ["a", "b"]
+    assert texts("<p>a <button>no<p>b") == ["a", "b"]
+
+
 def test_labels_of_unseen_layouts():
     pages, truth = examples(200, seed=77)
     right = np.concatenate([(s > 0.5) == t for s, t in zip(trained_labeller().score(pages), truth, strict=True)])
