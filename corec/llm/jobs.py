@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.llm import chat_format, decontamination, line_runs, page_text, personal_data, quality, secret_scan, shards, simhash, spans, tokens
+from corec.llm import (
+    chat_format, decontamination, line_runs, page_text, personal_data, quality, secret_scan, shards, simhash, spans, text_quality, tokens,
+)
 from corec.llm.rows import read_table
 
 
@@ -92,3 +94,15 @@ def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
     found = page_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned quality score of every document.
+
+    A fifth of the ids, by their checksum, is held out from learning, so that the scores of
+    those documents show how well the model does on texts it has not seen.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = text_quality.score_documents(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
