@@ -84,3 +84,14 @@ def split_once(text: Column, separator: str) -> tuple[Column, Column]:
     before = F.when(found, F.substr(text, F.lit(1), position - 1))
     after = F.when(found, F.substr(text, position + len(separator), F.lit(1 << 30)))
     return before, after
+
+
+def number_text(text: Column) -> Column:
+    """The digits of a whole number without leading zeros; null for any other text."""
+    return F.nullif(F.regexp_extract(text, r"\A0*([0-9]+)\z", 1), F.lit(""))
+
+
+def number_order(text: Column) -> Column:
+    """A text that sorts as the whole number does, however many digits it has."""
+    digits = number_text(text)
+    return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)

@@ -183,6 +183,36 @@ MERGE_TITLE_SPELLINGS_SQL = (
     f"SELECT title, first_value(title) OVER (PARTITION BY lower({_nows('title')}) ORDER BY n_reviews DESC, title) AS main_title, "
     "n_reviews FROM counted")
 
+NEXT_LIKED_TITLES_SQL = (
+    "WITH likes AS (SELECT user_id, coalesce(title, '') AS item, min(CAST(review_time AS HUGEINT)) AS time FROM book_reviews "
+    f"WHERE {_POSITIVE} AND regexp_full_match(review_time, '[0-9]+') GROUP BY 1, 2), "
+    "follows AS (SELECT a.user_id, a.item, b.item AS next_item FROM likes a JOIN likes b ON a.user_id = b.user_id "
+    "AND b.time = (SELECT min(c.time) FROM likes c WHERE c.user_id = a.user_id AND c.time > a.time)), "
+    "counted AS (SELECT item, next_item, count(*) AS n_readers FROM follows GROUP BY 1, 2), "
+    "readers AS (SELECT item, count(DISTINCT user_id) AS n FROM follows GROUP BY 1) "
+    "SELECT item, CAST(rank AS INTEGER) AS rank, next_item, n_readers, n_readers / n::DOUBLE AS share FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY item ORDER BY n_readers DESC, next_item) AS rank FROM counted) JOIN readers USING (item) WHERE rank <= 3")
+
+LIKED_TITLE_TRIPLES_SQL = (
+    f"WITH {_likes()}, often AS (SELECT * FROM likes WHERE item IN (SELECT item FROM likes GROUP BY item HAVING count(*) >= 5)) "
+    "SELECT a.item AS title_a, b.item AS title_b, c.item AS title_c, count(*) AS n_readers FROM often a "
+    "JOIN often b ON a.user_id = b.user_id AND a.item < b.item JOIN often c ON b.user_id = c.user_id AND b.item < c.item "
+    "GROUP BY 1, 2, 3 HAVING count(*) >= 5")
+
+READERS_WITH_SIMILAR_TASTE_SQL = (
+    f"WITH {_likes()}, {_BASKETS}, shared AS (SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n FROM likes a "
+    "JOIN likes b ON a.item = b.item AND a.user_id < b.user_id GROUP BY 1, 2) "
+    "SELECT user_a, user_b, n / (len(a.items) + len(b.items) - n)::DOUBLE AS similarity FROM shared "
+    "JOIN baskets a ON a.user_id = user_a JOIN baskets b ON b.user_id = user_b WHERE 3 * n >= len(a.items) + len(b.items)")
+
+MISSPELLED_TITLES_SQL = (
+    f"WITH spellings AS ({MERGE_TITLE_SPELLINGS_SQL}), books AS (SELECT main_title, lower({_nows('main_title')}) AS text, "
+    "sum(n_reviews) AS n FROM spellings GROUP BY 1 HAVING length(text) >= 10), "
+    "pairs AS (SELECT a.main_title AS title, b.main_title AS likely_title, a.text AS x, b.text AS y FROM books a JOIN books b "
+    "ON (a.n < b.n OR a.n = b.n AND a.main_title > b.main_title) AND abs(length(a.text) - length(b.text)) <= 2 "
+    "AND regexp_replace(a.text, '[^0-9]', '', 'g') = regexp_replace(b.text, '[^0-9]', '', 'g')) "
+    "SELECT title, likely_title, CAST(levenshtein(x, y) AS INTEGER) AS edits FROM pairs WHERE levenshtein(x, y) <= 2")
+
 NEXT_READS_PER_READER_SQL = (
     f"WITH {_likes()}, {_PAIRS}, reviewed AS (SELECT DISTINCT user_id, coalesce(title, '') AS item FROM book_reviews), "
     "unread AS (SELECT l.user_id, l.item, p.neighbor, p.pair_count, row_number() OVER "
@@ -427,6 +457,16 @@ STREAM_RECOMMENDATIONS_SQL = RECOMMEND_FROM_MODEL_FILE_SQL
 STREAM_MEAN_HITS_SQL = (
     f"WITH {_SCORES} SELECT count(*) AS n_lists, avg(hits)::DOUBLE AS mean_hits FROM scores HAVING count(*) > 0")
 
+STREAM_TRENDING_TITLES_SQL = (
+    f"WITH timed AS (SELECT user_id, coalesce(title, '') AS title, CAST(review_time AS HUGEINT) AS s FROM book_reviews "
+    f"WHERE {_POSITIVE} AND regexp_full_match(review_time, '[0-9]+')), "
+    "monthly AS (SELECT date_trunc('month', make_timestamp(CAST(s AS BIGINT) * 1000000)) AS month, title, count(DISTINCT user_id) AS likes "
+    "FROM timed WHERE s <= 253402300799 GROUP BY 1, 2), "
+    "rises AS (SELECT a.month, a.title, a.likes, a.likes - coalesce(b.likes, 0) AS rise FROM monthly a LEFT JOIN monthly b "
+    "ON a.title = b.title AND b.month = a.month - INTERVAL 1 MONTH) "
+    "SELECT strftime(month, '%Y-%m') AS month, CAST(rank AS INTEGER) AS rank, title, likes, rise FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY month ORDER BY rise DESC, title) AS rank FROM rises WHERE rise > 0) WHERE rank <= 10")
+
 # ---- basket store merge --------------------------------------------------------------
 
 UPSERT_USER_BASKETS_SQL = (

@@ -38,6 +38,13 @@ def write_summary(summary: DataFrame, column: str, path: str, mode: str = "error
     write_text(summary.select(F.col(column).cast("string").alias("value")).coalesce(1), path, mode)
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders in ``root`` that Spark has committed (they hold ``_SUCCESS``)."""
+    fs, folder = _filesystem(spark, root)
+    paths = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [path.toString() for path in paths if fs.exists(path.suffix("/_SUCCESS"))]
+
+
 # ---- versioned basket store ----------------------------------------------------------
 
 def _filesystem(spark: SparkSession, path: str):
