@@ -205,14 +205,6 @@ READERS_WITH_SIMILAR_TASTE_SQL = (
     "SELECT user_a, user_b, n / (len(a.items) + len(b.items) - n)::DOUBLE AS similarity FROM shared "
     "JOIN baskets a ON a.user_id = user_a JOIN baskets b ON b.user_id = user_b WHERE 3 * n >= len(a.items) + len(b.items)")
 
-MISSPELLED_TITLES_SQL = (
-    f"WITH spellings AS ({MERGE_TITLE_SPELLINGS_SQL}), books AS (SELECT main_title, lower({_nows('main_title')}) AS text, "
-    "sum(n_reviews) AS n FROM spellings GROUP BY 1 HAVING length(text) >= 10), "
-    "pairs AS (SELECT a.main_title AS title, b.main_title AS likely_title, a.text AS x, b.text AS y FROM books a JOIN books b "
-    "ON (a.n < b.n OR a.n = b.n AND a.main_title > b.main_title) AND abs(length(a.text) - length(b.text)) <= 2 "
-    "AND regexp_replace(a.text, '[^0-9]', '', 'g') = regexp_replace(b.text, '[^0-9]', '', 'g')) "
-    "SELECT title, likely_title, CAST(levenshtein(x, y) AS INTEGER) AS edits FROM pairs WHERE levenshtein(x, y) <= 2")
-
 NEXT_READS_PER_READER_SQL = (
     f"WITH {_likes()}, {_PAIRS}, reviewed AS (SELECT DISTINCT user_id, coalesce(title, '') AS item FROM book_reviews), "
     "unread AS (SELECT l.user_id, l.item, p.neighbor, p.pair_count, row_number() OVER "

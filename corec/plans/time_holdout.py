@@ -61,15 +61,20 @@ def best_sellers(likes: DataFrame, n: int) -> list[str]:
     return [row["item"] for row in held.orderBy(F.desc("baskets"), "item").limit(n).collect()]
 
 
-def compare_with_bestsellers(spark: SparkSession, data_dir: str, cutoff: int | None = None, k: int = 3) -> DataFrame:
-    """Score the model's lists next to lists of the most liked titles, for the same later
-    reviews: (recommender, n_lists, mean_hits, hit_rate). A list leaves out its own seed."""
-    run = time_holdout(read_reviews(spark, data_dir), cutoff)
+def scored_with_bestsellers(reviews: DataFrame, cutoff: int | None = None, k: int = 3) -> DataFrame:
+    """Weighted hits of the model's lists, and of lists of the most liked titles, for the same
+    later reviews, by ``recommender`` and reader. A list leaves out its own seed."""
+    run = time_holdout(reviews, cutoff)
     top = F.array(*[F.lit(title) for title in best_sellers(run.train_likes, k + 1)]).cast("array<string>")
     popular = F.slice(F.filter(top, lambda title: title != F.col("seed_item")), 1, k)
     lists = run.lists.select("user_id", "seed_item", F.inline(F.array(
         F.struct(F.lit("model").alias("recommender"), F.col("recs")),
         F.struct(F.lit("bestsellers").alias("recommender"), popular.alias("recs")))))
-    scored = score_lists(lists.withColumn("user_key", trimmed_user()), truth_from(user_baskets(run.test_likes)),
-                         ["recommender", "seed_item", "recs"], extra_hit_max_size=None)
-    return summarize(scored, ["recommender"])
+    return score_lists(lists.withColumn("user_key", trimmed_user()), truth_from(user_baskets(run.test_likes)),
+                       ["recommender", "seed_item", "recs"], extra_hit_max_size=None)
+
+
+def compare_with_bestsellers(spark: SparkSession, data_dir: str, cutoff: int | None = None, k: int = 3) -> DataFrame:
+    """The model's score next to that of recommending the most liked titles to everyone:
+    (recommender, n_lists, mean_hits, hit_rate)."""
+    return summarize(scored_with_bestsellers(read_reviews(spark, data_dir), cutoff, k), ["recommender"])
