@@ -4,9 +4,11 @@
     python -m corec top3_coliked_titles /data/books --show 20
     python -m corec run_stages /data/Books_rating.csv --baskets /shared/baskets --pair-counts /shared/pairs \\
         --model /shared/model --recommendations /shared/recommendations
+    python -m corec run_stage scores --from /shared/recommendations /shared/baskets --to /shared/scores
 
 A job reads the tables in its input folder; ``run_stages`` reads a review CSV instead, and
-writes each stage as text to the path given for it. With ``--out`` the result is written
+writes each stage as text to the path given for it. ``run_stage`` runs one stage alone, from
+text files to new text folders. With ``--out`` the result is written
 there as Parquet, otherwise the first rows are shown. ``--stages`` names the folder for the
 stages that a job stores on its way.
 """
@@ -16,9 +18,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from corec.plans import approximate, csv_lines, holdout, model, next_reads, stages, stored, text_files, time_holdout, titles
+from corec.plans import (
+    approximate, csv_lines, error_bars, holdout, misspellings, model, next_reads, reading_order, similar_readers, stages, stored, text_files,
+    time_holdout, title_graph, titles, triples,
+)
+from corec.plans.single_stages import SINGLE_STAGES
 from corec.session import build_session
 from corec.streaming import jobs as streaming
+from corec.streaming.trending import stream_trending_titles
 
 JOBS = {
     "top3_coliked_titles": model.top3_coliked_titles,
@@ -49,6 +56,12 @@ JOBS = {
     "compare_with_bestsellers": time_holdout.compare_with_bestsellers,
     "next_reads_per_reader": next_reads.next_reads_per_reader,
     "merge_title_spellings": titles.merge_title_spellings,
+    "evaluation_error_bars": error_bars.evaluation_error_bars,
+    "next_liked_titles": reading_order.next_liked_titles,
+    "liked_title_triples": triples.liked_title_triples,
+    "readers_with_similar_taste": similar_readers.readers_with_similar_taste,
+    "misspelled_titles": misspellings.misspelled_titles,
+    "newcomer_picks": title_graph.newcomer_picks,
     "count_title_pairs": stored.count_title_pairs,
     "rank_title_neighbors": stored.rank_title_neighbors,
     "model_from_basket_file": stored.model_from_basket_file,
@@ -68,16 +81,22 @@ JOBS = {
     "stream_pair_counts": streaming.stream_pair_counts,
     "stream_recommendations": streaming.stream_recommendations,
     "stream_mean_hits": streaming.stream_mean_hits,
+    "stream_trending_titles": stream_trending_titles,
 }
 
 
+#: The paths that each single stage takes, by name.
+STAGE_ARGUMENTS = {name: [p.name for p in inspect.signature(fn).parameters.values() if p.name not in ("spark", "k")] for name, fn in SINGLE_STAGES.items()}
 STAGE_PATHS = ("baskets", "pair_counts", "model", "recommendations")
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m corec", description="Run one corec job.")
-    parser.add_argument("job", choices=sorted([*JOBS, "run_stages"]))
-    parser.add_argument("input", help="folder holding the input tables; for run_stages, a review CSV or a folder of them")
+    parser.add_argument("job", choices=sorted([*JOBS, "run_stages", "run_stage"]))
+    parser.add_argument("input", help="folder holding the input tables; for run_stages, a review CSV or a folder of them; for run_stage, a stage: "
+                                      + ", ".join(SINGLE_STAGES))
+    parser.add_argument("--from", dest="sources", nargs="+", default=[], help="run_stage: the text files or folders that the stage reads")
+    parser.add_argument("--to", dest="targets", nargs="+", default=[], help="run_stage: the new text folders that it writes")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--stages", help="keep the stages that the job stores in this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
@@ -89,6 +108,12 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("run_stages needs a path for each stage")
     if args.stages and (args.job not in JOBS or "out_dir" not in inspect.signature(JOBS[args.job]).parameters):
         parser.error(f"{args.job} has no folder of stages")
+    if args.job == "run_stage":
+        paths = [*args.sources, *args.targets]
+        if args.input not in SINGLE_STAGES or len(paths) != len(STAGE_ARGUMENTS[args.input]):
+            parser.error(f"run_stage needs a stage and its paths: {STAGE_ARGUMENTS}")
+        print(SINGLE_STAGES[args.input](build_session(), *paths), "lines written")
+        return
     spark = build_session()
     if args.job == "run_stages":
         result = text_files.run_stages(spark, args.input, *paths)
