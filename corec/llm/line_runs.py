@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corec.llm.quality import without_lines
@@ -81,8 +81,12 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     originals = stages.store(runs.groupBy(*name).agg(F.min(F.struct("doc", "line")).alias("original"), F.count("*").alias("times")).where("times > 1"))
     # Within one document, a copy starts after its original has ended.
     apart = (F.col("doc") != F.col("original.doc")) | (F.col("line") >= F.col("original.line") + F.col("reach"))
-    copies = runs.join(originals, name).where(apart).select("doc", F.explode(F.sequence("line", F.col("line") + F.col("reach") - 1)).alias("line"))
-    removed = copies.groupBy("doc").agg(F.collect_set("line").alias("removed"))
+    copies = runs.join(originals, name).where(apart).select("doc", "line", (F.col("line") + F.col("reach")).alias("end"))
+    # Copies overlap, so each one lists its lines only up to where the next one starts.
+    order = Window.partitionBy("doc").orderBy("line")
+    covered, following = F.max("end").over(order), F.lead("line").over(order)
+    pieces = copies.select("doc", "line", F.least(covered, following).alias("end")).where("end > line")
+    removed = pieces.groupBy("doc").agg(F.flatten(F.collect_list(F.sequence("line", F.col("end") - 1))).alias("removed"))
     return removed.join(texts.select("doc", "key_id", "key_text"), "doc").select("key_id", "key_text", "removed")
 
 

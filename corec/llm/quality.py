@@ -112,7 +112,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 
 def without_lines(text, numbers):
     """A text without the lines of the given numbers."""
-    return F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(numbers, i)), "\n")
+    # The outer array holds all lines as its one element, so the text is split once and each number finds its line at once.
+    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda i: F.get(lines, i))
+    return F.transform(F.array(F.split(text, "\n", -1)), lambda lines: F.array_join(kept(lines), "\n"))[0]
 
 
 def apply_rules(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:

@@ -95,6 +95,14 @@ def test_later_copies_lose_the_end_of_a_passage_too(spark):
     assert {r["doc_id"]: r["text"] for r in line_runs.remove_later_copies(documents(spark, rows)).collect()} == {1: rows[0][1], 2: "three\nfour"}
 
 
+def test_many_blank_lines_between_words(spark):
+    # Made-up text in which a passage of fifty words spans 15,000 lines, and each of these starts such a passage.
+    text = ("\n" * 300).join(f"w{i}" for i in range(400))
+    found = {r["doc_id"]: r for r in line_runs.remove_later_copies(documents(spark, [(1, text), (2, text), (3, f"own\n{text}\nend")])).collect()}
+    assert found[1]["text"] == text and found[2]["text"] == "" and found[3]["text"] == "own\nend"
+    assert found[3]["removed_lines"] == list(range(1, text.count("\n") + 2))
+
+
 def test_line_runs_of_odd_documents(spark):
     docs = documents(spark, [*ODD, (8, "word " * 60_000)])
     found = {(r["doc_id"]): r["text"] for r in line_runs.remove_later_copies(docs).collect()}
