@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corec.operators.pairs import item_pairs
 from corec.operators.prepare import drop_anonymous, interactions, min_basket_size, positive_reviews, user_baskets
-from corec.operators.ranking import neighbor_weights, ranked_neighbors, top_k_lists, top_k_neighbors
+from corec.operators.ranking import ranked_neighbors, top_k_lists, top_k_neighbors
 from corec.operators.recommend import recommend, seeds_from
 from corec.operators.scoring import expand_weights, join_truth, mean_hits, normalize_titles, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key
@@ -85,9 +85,11 @@ def pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title, its neighbors' pair counts, exploded to (item, neighbor, weight)."""
-    weights = neighbor_weights(pair_counts_from(liked_items(read_reviews(spark, data_dir))))
-    return weights.select("item", F.explode("weights").alias("neighbor", "weight"))
+    """Each title's neighbors with their pair counts: (item, neighbor, weight).
+
+    The rows come straight from the pair counts; ``operators.ranking.neighbor_weights``
+    gathers them into one map for each title where a caller wants that."""
+    return pair_counts_from(liked_items(read_reviews(spark, data_dir))).withColumnRenamed("pair_count", "weight")
 
 
 def ranked_neighbors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,20 +173,17 @@ def write_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # ---- scoring steps -------------------------------------------------------------------
 
-def _holdout_truth(spark: SparkSession, data_dir: str, min_items: int = 2) -> DataFrame:
-    """Holdout lists next to their reader's train basket, as one lazy plan."""
-    run = lazy_holdout(read_reviews(spark, data_dir))
-    return join_truth(run.lists, user_baskets(run.train_likes, min_items))
-
-
 def join_truth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout lists next to their reader's train basket: (user_id, seed_item, recs, items)."""
-    return _holdout_truth(spark, data_dir)
+    run = lazy_holdout(read_reviews(spark, data_dir))
+    return join_truth(run.lists, user_baskets(run.train_likes))
 
 
 def normalize_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined lists and baskets with all whitespace removed from every title."""
-    return normalize_titles(_holdout_truth(spark, data_dir), ["recs", "items"])
+    """The joined lists and baskets with all whitespace removed from every title. Each basket
+    is normalized once, before it meets its reader's lists."""
+    run = lazy_holdout(read_reviews(spark, data_dir))
+    return join_truth(normalize_titles(run.lists, ["recs"]), normalize_titles(user_baskets(run.train_likes), ["items"]))
 
 
 def _holdout_hits(spark: SparkSession, data_dir: str, min_items: int, extra_hit_max_size: int | None) -> DataFrame:
