@@ -20,10 +20,13 @@ from corec.llm.rows import Stages
 
 #: A round splits each open range of keys into 2**ROUND_BITS parts.
 ROUND_BITS = 10
-#: Shards are numbered in stretches, so that no task numbers a whole shard.
-STRETCHES = 8
+#: Shards are numbered in stretches, so that no task numbers a whole shard. Stretches have equal bytes, so one of
+#: empty texts holds very many rows; each is numbered in as many pieces as this, whatever the rows are.
+STRETCHES, PIECES = 8, 16
 #: Allowed error of a shard's boundary, as a share of a shard.
 TOLERANCE = 0.002
+#: Copies of a text stay in one shard if they are no heavier than the largest document and than this share of a shard.
+TOGETHER = 0.25
 LOWEST = -(1 << 63)
 
 
@@ -53,9 +56,11 @@ def boundaries(rows: DataFrame, parts: int, strict_every: int, tolerance: float)
     """The parts - 1 keys (text_key, id_key) at which a new part starts, in order.
 
     Every ``strict_every``-th boundary comes within ``tolerance`` of a shard of its target,
-    unless one document is larger than that; the others within half a part.
+    unless one document, or a group of equal texts no heavier than the largest document, is
+    larger than that; the others within half a part.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, largest = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    together = min(largest, TOGETHER * total * strict_every / parts)
     targets = {i: total * i / parts for i in range(1, parts)}
     allowed = {i: tolerance * total * strict_every / parts if i % strict_every == 0 else total / parts / 2 for i in targets}
     found: dict[int, tuple[int, int]] = {}
@@ -76,7 +81,8 @@ def boundaries(rows: DataFrame, parts: int, strict_every: int, tolerance: float)
                 found[i] = ((1 << 63) - 1, (1 << 63) - 1)
                 continue
             low, high = targets[i] - below, below + size - targets[i]
-            if min(low, high) <= allowed[i] or documents == 1 or used == 128:
+            whole = used == 64 and size <= together  # the range is one text with all its copies
+            if min(low, high) <= allowed[i] or documents == 1 or whole or used == 128:
                 found[i] = _edge(key, used, after=high < low)
             else:
                 still_open[i] = Range(_path(key, used), below)
@@ -137,20 +143,19 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, id
     """(doc_id, size, text_crc32, shard, slot) of every document.
 
     Shards have nearly equal bytes, and slots number the documents of a shard from 0 in
-    key order. Equal texts share a shard unless a boundary has to cut through them. Rows
+    any order. Equal texts share a shard unless they are too heavy for equal bytes. Rows
     without an id or a text are placed like others; repeated rows have a slot each.
     """
-    rows = Stages(docs.sparkSession, "shards").store(light_rows(docs, id_col, text_col))
+    piece = F.pmod(F.monotonically_increasing_id(), F.lit(PIECES)).cast("int")
+    rows = Stages(docs.sparkSession, "shards").store(light_rows(docs, id_col, text_col).withColumn("piece", piece))
     placed = rows.withColumn("part", part_of(boundaries(rows, shards * STRETCHES, STRETCHES, tolerance)))
-    counts = dict(placed.groupBy("part").count().collect())  # one row for each part
-    before, offsets = 0, []
-    for part in range(shards * STRETCHES):
-        before = 0 if part % STRETCHES == 0 else before
-        offsets.append(before)
-        before += counts.get(part, 0)
-    place = F.row_number().over(Window.partitionBy("part").orderBy("text_key", "id_key")) - 1
-    return placed.select("doc_id", "size", "text_crc32", F.floor(F.col("part") / STRETCHES).cast("int").alias("shard"),
-                         (F.get(F.array(*map(F.lit, offsets)), F.col("part")) + place).cast("long").alias("slot"))
+    placed = placed.withColumn("shard", F.floor(F.col("part") / STRETCHES).cast("int"))
+    before = Window.partitionBy("shard").orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("shard", "part", "piece").agg(F.count("*").alias("n")).select("part", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part", "piece").orderBy("text_key", "id_key")) - 1
+    # At most STRETCHES * PIECES rows for each shard are broadcast.
+    return placed.withColumn("place", place).join(F.broadcast(starts), ["part", "piece"]).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("place")).cast("long").alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = TOLERANCE, id_col: str = "doc_id", text_col: str = "text") -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
 from corec.llm.page_blocks import blocks
@@ -20,6 +22,21 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert all(sorted(part["slot"]) == list(range(len(part))) for _, part in placed.groupby("shard"))
 
 
+def test_copies_of_a_text_stay_together(spark):
+    rng = np.random.default_rng(9)
+    texts = [f"{i} " + "y" * int(rng.integers(0, 400)) for i in range(700)] + ["z" * 6000]
+    rows = [(i, text) for i, text in enumerate(texts + texts[:500] + texts[:300] + [None] * 900 + [""] * 900)]
+    placed = assign_shards(documents(spark, rows), 8).toPandas()
+    held = dict(rows)
+    assert (placed.sort_values("doc_id")["size"] == [len(held[i] or "") + 8 for i in range(len(rows))]).all()
+    assert (placed.sort_values("doc_id")["text_crc32"] == [zlib.crc32((held[i] or "").encode()) for i in range(len(rows))]).all()
+    homes = placed.assign(text=placed["doc_id"].map(held)).dropna().groupby("text")["shard"].nunique()
+    assert (homes.drop("") == 1).all()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert sizes.max() - sizes.min() <= 2 * 6008
+    assert all(sorted(part["slot"]) == list(range(len(part))) for _, part in placed.groupby("shard"))
+
+
 def test_odd_documents_have_a_shard_and_files_keep_every_row(spark, out_dir):
     docs = documents(spark, ODD)
     placed = assign_shards(docs, 4).collect()
