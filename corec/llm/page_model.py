@@ -59,10 +59,18 @@ class _Reader:
         self.bias[HIDDEN:2 * HIDDEN] = 1
         self.weights = [self.inputs, self.state, self.bias]
 
+    def start(self, batch: int) -> tuple[np.ndarray, np.ndarray]:
+        """What the reader remembers before the first step."""
+        return np.zeros((batch, HIDDEN), dtype=np.float32), np.zeros((batch, HIDDEN), dtype=np.float32)
+
     def read(self, x: np.ndarray, remember: list | None = None) -> np.ndarray:
+        return self.read_on(x, self.start(x.shape[1]), remember)[0]
+
+    def read_on(self, x: np.ndarray, memory: tuple[np.ndarray, np.ndarray], remember: list | None = None) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """The output of each step, and what is remembered after the last one."""
         steps, batch, _ = x.shape
         given = x @ self.inputs + self.bias
-        h = c = np.zeros((batch, HIDDEN), dtype=np.float32)
+        h, c = memory
         out = np.empty((steps, batch, HIDDEN), dtype=np.float32)
         for t in range(steps):
             z = given[t] + h @ self.state
@@ -73,7 +81,7 @@ class _Reader:
             h = out[t] = gates[:, 2 * HIDDEN:] * shown
             if remember is not None:
                 remember.append((gates, new, before, h_before, shown))
-        return out
+        return out, (h, c)
 
     def gradients(self, x: np.ndarray, remembered: list, d_out: np.ndarray) -> list[np.ndarray]:
         """Gradients of the three weights, given those of the output of each step."""
@@ -119,6 +127,17 @@ class BlockLabeller:
         return [_sigmoid(ahead[:len(p), i] @ self.last[:HIDDEN] + behind[:len(p), i][::-1] @ self.last[HIDDEN:-1] + self.last[-1])
                 for i, p in enumerate(pages)]
 
+    def score_long(self, page: list[Block], at_once: int) -> np.ndarray:
+        """The scores of one page, read in stretches of ``at_once`` blocks, so that only one stretch is held as vectors."""
+        total = np.full(len(page), self.last[-1])
+        starts = range(0, len(page), at_once)
+        for reader, step, weights, order in ((self.onward, 1, self.last[:HIDDEN], starts), (self.back, -1, self.last[HIDDEN:-1], reversed(starts))):
+            memory = reader.start(1)
+            for start in order:
+                out, memory = reader.read_on(vectors(page[start:start + at_once])[::step, None], memory)
+                total[start:start + at_once] += (out[:, 0] @ weights)[::step]
+        return _sigmoid(total)
+
     def learn(self, pages: list[np.ndarray], truth: list[np.ndarray]) -> list[np.ndarray]:
         """Gradients of all weights for the log loss, averaged over the blocks."""
         remember: tuple[list, list] = ([], [])

@@ -13,15 +13,21 @@ from corec.llm.page_blocks import blocks
 from corec.llm.page_model import BlockLabeller, trained_labeller, vectors
 
 PAGES_AT_ONCE = 256
-#: Blocks that are read together; a longer page is a batch of its own.
+#: Blocks that are read together; a longer page is read in stretches.
 BLOCKS_AT_ONCE = 8192
 
 
 def main_texts(pages: list[str | None], labeller: BlockLabeller) -> list[str]:
-    """The main text of each page: its blocks in order, one on each line."""
+    """The main text of each page: its blocks in order, one on each line.
+
+    A page without any element is plain text, and all of it counts.
+    """
     found = [blocks(html) for html in pages]
-    texts = [""] * len(pages)
-    order = sorted((i for i, page in enumerate(found) if page), key=lambda i: len(found[i]))
+    texts = ["\n".join(block.text for block in page) if not any(block.path for block in page) else "" for page in found]
+    order = sorted((i for i, page in enumerate(found) if any(block.path for block in page)), key=lambda i: len(found[i]))
+    while order and len(found[order[-1]]) > BLOCKS_AT_ONCE:
+        page = found[i := order.pop()]
+        texts[i] = "\n".join(page[k].text for k in np.flatnonzero(labeller.score_long(page, BLOCKS_AT_ONCE) > 0.5))
     while order:
         size = max(1, BLOCKS_AT_ONCE // len(found[order[-1]]))
         batch, order = order[-size:], order[:-size]

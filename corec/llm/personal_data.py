@@ -70,8 +70,10 @@ def given_spans(text: str) -> list[tuple]:
 
 # ---- proposals and their features ----------------------------------------------------
 
+_DOT = r"(?: (?:dot|DOT) | ?[\[(] ?(?:dot|DOT) ?[\])] ?)"
 GENERATORS = (
-    ("spelled_email", re.compile(r"\b[A-Za-z][A-Za-z0-9._-]{0,40} ?[\[(]? ?(?:at|AT) ?[\])]? ?[A-Za-z0-9-]{1,40} ?[\[(]? ?(?:dot|DOT) ?[\])]? ?[A-Za-z]{2,10}\b")),
+    ("spelled_email", re.compile(rf"\b[A-Za-z][A-Za-z0-9._-]{{0,40}}(?:{_DOT}[A-Za-z0-9_-]{{1,40}}){{0,3}} ?[\[(]? ?(?:at|AT) ?[\])]? ?[A-Za-z0-9-]{{1,40}}"
+                                 rf"(?:{_DOT}[A-Za-z0-9-]{{1,40}}){{0,4}} ?[\[(]? ?(?:dot|DOT) ?[\])]? ?[A-Za-z]{{2,10}}\b")),
     ("local_phone", re.compile(r"(?<![\w.+-])[(]?[0-9]{2,5}[)]?(?:[ ./-]?[0-9]{2,5}){1,4}(?![\w-])")),
     ("local_phone", re.compile(r"(?<![0-9])0[0-9]{8,11}(?![0-9])")),
     ("identity", re.compile(r"(?<![\w-])[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}(?![\w-])")),
@@ -159,7 +161,7 @@ def examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
             opening = rng.choice(_OPENINGS[kind])
             body = (_bank_account(rng) if kind == "account" else _filled(rng, "###-##-####") if kind == "identity"
                     else _filled(rng, rng.choice(phones)) if kind == "local_phone"
-                    else _filled(rng, f"{'a' * rng.randint(3, 9)}{rng.choice((' at ', ' [at] ', ' (at) '))}{'a' * rng.randint(3, 9)}{rng.choice((' dot ', ' [dot] '))}") + rng.choice(("com", "org", "net", "de")))
+                    else _spelled_email(rng))
         text = f"{_filled(rng, 'aaa aaaa ')}{opening}{body}{rng.choice((' ', '.', ', ', '%' if not real else ' '))}{_filled(rng, 'aaaa')}"
         at = text.index(body, 9 + len(opening))
         for found, start, end in proposals(text):
@@ -169,6 +171,13 @@ def examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows[:count], dtype=np.float64), np.array(truth[:count], dtype=np.float64)
 
 
+def _spelled_email(rng: random.Random) -> str:
+    """An address in words, with one or two parts before 'at' and two to four after it."""
+    at, dot = rng.choice((" at ", " [at] ", " (at) ")), rng.choice((" dot ", " [dot] "))
+    parts = lambda most: [_filled(rng, "a" * rng.randint(2, 9)) for _ in range(rng.choice((1, 1, most)))]
+    return dot.join(parts(2)) + at + dot.join([*parts(rng.randint(2, 3)), rng.choice(("com", "org", "net", "de", "edu"))])
+
+
 @lru_cache(maxsize=1)
 def trained_model(count: int = 6000, precision: float = 0.995) -> tuple[BoostedTrees, dict[str, float]]:
     """The trees and the threshold of each kind, from ``count`` examples and as many held out."""

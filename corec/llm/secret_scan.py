@@ -43,6 +43,8 @@ WORDLIKE = 0.5
 #: Harmless shapes: UUIDs, runs of digits, and placeholders.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+"
                      r"|.*(?:example|placeholder|changeme|xxxxx).*", re.I | re.S)
+#: A placeholder word that stands alone, as a part of a path does, says nothing about the parts beside it.
+ALONE = re.compile(r"(?<![A-Za-z0-9])(?:examples?|placeholders?|changeme|x{5,})(?![A-Za-z0-9])", re.I)
 
 _BITS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -75,7 +77,7 @@ def reads_like_words(text: str) -> bool:
 
 def looks_random(text: str) -> bool:
     """Whether any window of a candidate string reaches the threshold of the string's class and does not read like words."""
-    if ALLOWED.fullmatch(text):
+    if ALLOWED.fullmatch(ALONE.sub("", text)):
         return False
     least = THRESHOLDS[character_class(text)]
     return any(entropy >= least and not reads_like_words(text[i:i + WINDOW]) for i, entropy in enumerate(window_entropies(text)))

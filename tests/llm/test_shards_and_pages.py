@@ -7,8 +7,8 @@ import zlib
 import numpy as np
 
 from corec.llm.page_blocks import blocks
-from corec.llm.page_model import examples, trained_labeller
-from corec.llm.page_text import extract_main_text
+from corec.llm.page_model import PageMaker, examples, trained_labeller, vectors
+from corec.llm.page_text import extract_main_text, main_texts
 from corec.llm.shards import assign_shards, write_shards
 from tests.llm.odd_rows import ODD, documents
 
@@ -76,3 +76,13 @@ def test_main_text_of_pages(spark):
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, [
         *[(1, "u", "Title of it\nFirst part of text.\nSecond part.")] * 2, (2, None, ""), (None, "v", ""), (3, "w", "")]))
+
+
+def test_plain_text_is_its_own_main_text():
+    assert main_texts(["just  words\n&amp; more", "<p></p>", None, ""], trained_labeller()) == ["just words & more", "", "", ""]
+
+
+def test_long_pages_are_read_in_stretches():
+    maker, labeller = PageMaker(5), trained_labeller()
+    for page in (blocks(maker.page()) for _ in range(6)):
+        assert np.allclose(labeller.score_long(page, 7), labeller.score([vectors(page)])[0], atol=1e-5)

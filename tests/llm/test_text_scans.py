@@ -102,3 +102,19 @@ def test_odd_documents(spark, find):
     got = find(documents(spark, ODD)).collect()
     assert len(got) == len(ODD) and all(row["spans"] == [] for row in got)
     assert find(documents(spark, [])).count() == 0
+
+
+def test_spelled_addresses_are_marked_whole():
+    # All addresses are made up.
+    model = trained_model()
+    for address in ("jane at cs dot uni dot edu", "jane dot doe at example dot com", "jane dot doe (at) mail [dot] example [dot] org", "jane at example dot com"):
+        text = f"please write to {address}, thanks"
+        assert [text[start:end] for kind, start, end, _ in personal_spans(text, model) if kind == "spelled_email"] == [address]
+
+
+def test_placeholder_words_excuse_only_their_own_part():
+    key = "q7Zk2VbT9xLm4RwP8sHd6NcY"  # made up
+    for path in ("example", "sample", "examples/xxxxx"):
+        text = f"see host/{path}/{key} there"
+        assert [kind for kind, *_ in secret_spans(text)] == ["random"]
+    assert secret_spans(f"see {key[:12]}EXAMPLE{key[12:]} there") == []
