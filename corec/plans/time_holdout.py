@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from corec.operators.prepare import user_baskets
 from corec.operators.scoring import score_lists, summarize, trimmed_user
+from corec.plans.common import stage
 from corec.plans.holdout import LazyHoldout, holdout_of, lazy_scores, truth_from
+from corec.session import new_run_dir
 from corec.sources.tables import read_reviews
 
 DAY = 86_400
@@ -18,15 +20,18 @@ DAY = 86_400
 def time_cutoff(times: DataFrame, percent: int = 70) -> Decimal | None:
     """The smallest ``time`` with at least ``percent`` of the rows at or before it.
 
-    The day is found first, then the second within it. So the running counts, which need
-    one task, see one row for each day and at most 86,400 seconds.
+    The rows of each time are counted once and stored. The day is found first, then the
+    second within it. So the running counts, which need one task, see one row for each day
+    and at most 86,400 seconds.
     """
-    needed = -(-times.count() * percent // 100)
+    spark = times.sparkSession
+    times = stage(spark, times.groupBy("time").agg(F.count("*").alias("n")), f"{new_run_dir(spark, 'times')}/counts")
+    needed = -(-(times.agg(F.sum("n")).first()[0] or 0) * percent // 100)
     if not needed:
         return None
 
     def reach(rows: DataFrame, unit, target: int):
-        counts = rows.groupBy(unit.alias("unit")).agg(F.count("*").alias("n"))
+        counts = rows.groupBy(unit.alias("unit")).agg(F.sum("n").alias("n"))
         running = counts.withColumn("upto", F.sum("n").over(Window.orderBy("unit")))
         return running.where(F.col("upto") >= target).orderBy("unit").first()
 
