@@ -20,27 +20,43 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject, and their hosts' boilerplate lines from the others."""
+    """Drop documents that the quality rules reject, and their hosts' boilerplate lines from the others.
+
+    Null and empty texts are rejected. Rows that repeat both id and text are judged alike.
+    """
     return _counted(quality.apply_rules(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later copies of passages, and documents of which nothing else is left."""
+    """Delete later copies of passages, and documents of which nothing else is left.
+
+    The copy in the document with the smallest id stays; documents without an id come last.
+    Rows that repeat both id and text count as one document. Null texts stay as they are.
+    """
     return _counted(line_runs.remove_later_copies(docs, keep_emptied=False).drop("removed_lines"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that repeat both id and text stay together. Texts without words are near duplicates of each other.
+    """
     return simhash.keep_one_of_each(docs, shingle_words=4, distance=4)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Null texts, and texts or benchmark items of fewer than five words, never match.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, with the digest of the text that they decode to."""
+    """The token ids of every document, with the digest of the text that they decode to.
+
+    A null text counts as empty and has no ids. Each row gives one row.
+    """
     tokenizer = tokens.read_tokenizer(tokenizer_file())
     decoded = tokens.decode(tokens.encode(docs, tokenizer), tokenizer)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
