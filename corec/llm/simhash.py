@@ -8,9 +8,9 @@ finds all pairs of different fingerprints within a few differing bits:
   below fifteen nodes, one for each pair of blocks, and meets all its partners there.
   Spark spreads these nodes over the cluster.
 * Below a node, fingerprints are sorted by Gray rank, which puts similar ones together.
-  Each run of neighbours forms a group, and the bits that all its members share become the
-  group's own pattern. A search counts the differences from the top down, and drops a whole
-  group once those in its pattern exceed the limit.
+  Neighbours form groups, and these form larger groups, level by level. The bits that all
+  members share are factored out into the highest group that shares them. A search adds up
+  the differences from the top down, and drops a whole group once they exceed the limit.
 * A search goes through the fingerprints not reached yet, and each one it reaches leaves
   them. So a large cluster costs one link for each member, not one for each pair.
 """
@@ -34,7 +34,10 @@ SEED = 42
 BLOCKS = (11, 11, 11, 11, 10, 10)
 #: Fingerprints below one node that are searched together; larger nodes are cut into parts that meet pairwise.
 NODE_PART = 4096
-GROUP = 64
+#: Groups that form one group of the next level.
+GROUP = 4
+#: Bounds the memory of a search: seekers times the fingerprints below their nodes.
+COMPARED_AT_ONCE = 2_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -74,64 +77,86 @@ def gray_rank(values: np.ndarray) -> np.ndarray:
     return rank
 
 
+class Level:
+    """One level of the index: groups of up to ``width`` neighbours in Gray order, none across two nodes.
+
+    ``pattern`` has the bits that a group's members share. ``own`` marks those of them that
+    the group above does not share, so each difference is counted at one level only.
+    """
+
+    def __init__(self, values: np.ndarray, place: np.ndarray, width: int, above: np.ndarray):
+        new = place % width == 0
+        self.first, self.group_of = np.flatnonzero(new), np.cumsum(new) - 1
+        self.pattern = np.bitwise_and.reduceat(values, self.first)
+        shared = ~(self.pattern ^ np.bitwise_or.reduceat(values, self.first))
+        self.own = shared & ~above[self.first]
+        self.shared = shared[self.group_of]
+        self.waiting = np.bincount(self.group_of)
+
+
 class GrayIndex:
-    """Groups of fingerprints in Gray order, each with the bits that all its members share."""
-
-    def __init__(self, values: np.ndarray):
-        self.order = np.argsort(gray_rank(values), kind="stable")
-        self.values = values[self.order]
-        first = np.arange(0, len(values), GROUP)
-        common_ones, any_ones = np.bitwise_and.reduceat(self.values, first), np.bitwise_or.reduceat(self.values, first)
-        self.shared, self.pattern = ~(common_ones ^ any_ones), common_ones
-        self.waiting = np.ones(len(values), dtype=bool)
-        self.left = np.add.reduceat(self.waiting, first, dtype=np.int64)
-
-    def take_near(self, value: np.uint64, distance: int) -> np.ndarray:
-        """Places of the waiting fingerprints within ``distance`` bits; they stop waiting."""
-        groups = np.flatnonzero((np.bitwise_count((self.pattern ^ value) & self.shared) <= distance) & (self.left > 0))
-        places = (groups[:, None] * GROUP + np.arange(GROUP)).ravel()
-        places = places[:np.searchsorted(places, len(self.values))]
-        places = places[self.waiting[places]]
-        near = places[np.bitwise_count(self.values[places] ^ value) <= distance]
-        self.waiting[near] = False
-        np.subtract.at(self.left, near // GROUP, 1)
-        return near
-
-    def links(self, distance: int) -> tuple[list[int], list[int]]:
-        """Links that join exactly the fingerprints which a chain of near ones connects."""
-        a, b = [], []
-        for seed in range(len(self.values)):
-            if not self.waiting[seed]:
-                continue
-            queue = [seed]
-            self.waiting[seed] = False
-            self.left[seed // GROUP] -= 1
-            while queue:
-                place = queue.pop()
-                near = self.take_near(self.values[place], distance).tolist()
-                queue += near
-                a += [place] * len(near)
-                b += near
-        return self.order[a].tolist() if a else [], self.order[b].tolist() if b else []
-
-
-def node_links(node: np.ndarray, values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Linked fingerprints below the same node; rows are sorted by node."""
-    first = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
-    sizes = np.diff(np.append(first, len(node)))
-    a, b = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-    small = np.repeat(sizes <= 16, sizes)
-    for step in range(1, int(sizes[sizes <= 16].max(initial=1))):  # small nodes: every member against those after it, all nodes at once
-        left = np.flatnonzero(small[:-step] & (node[step:] == node[:-step]))
-        near = left[np.bitwise_count(values[left] ^ values[left + step]) <= distance]
-        a.append(values[near])
-        b.append(values[near + step])
-    for start, size in zip(first[sizes > 16].tolist(), sizes[sizes > 16].tolist(), strict=True):
-        own = values[start:start + size]
-        i, j = GrayIndex(own).links(distance)
-        a.append(own[i])
-        b.append(own[j])
-    return np.concatenate(a), np.concatenate(b)
+    """The fingerprints below many nodes, in Gray order, under levels of ever larger groups."""
+
+    def __init__(self, node: np.ndarray, values: np.ndarray):
+        order = np.lexsort((gray_rank(values), node))
+        self.values, node = values[order], node[order]
+        new = np.concatenate(([True], node[1:] != node[:-1]))
+        first = np.flatnonzero(new)
+        self.sizes, self.node = np.diff(np.append(first, len(node))), np.cumsum(new) - 1
+        place = np.arange(len(node)) - first[self.node]
+        width = 1
+        while width < self.sizes.max():
+            width *= GROUP
+        self.levels, above = [], np.zeros_like(self.values)
+        while width:
+            self.levels.append(Level(self.values, place, width, above))
+            above, width = self.levels[-1].shared, width // GROUP
+
+    def take(self, places: np.ndarray) -> None:
+        """These fingerprints stop waiting to be reached."""
+        for level in self.levels:
+            np.subtract.at(level.waiting, level.group_of[places], 1)
+
+    def take_near(self, seekers: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+        """Waiting fingerprints within ``distance`` bits of a seeker of their node, each with one such seeker."""
+        group = self.levels[0].group_of[seekers]
+        differing = np.zeros(len(seekers), np.int64)
+        for level, below in zip(self.levels, [*self.levels[1:], None], strict=True):
+            differing = differing + np.bitwise_count((self.values[seekers] ^ level.pattern[group]) & level.own[group])
+            near = np.flatnonzero((differing <= distance) & (level.waiting[group] > 0))
+            seekers, group, differing = seekers[near], group[near], differing[near]
+            if below:
+                start, stop = below.group_of[level.first[group]], np.append(below.group_of[level.first], len(below.first))[group + 1]
+                parts = stop - start
+                group = np.repeat(start - np.cumsum(parts) + parts, parts) + np.arange(parts.sum())
+                seekers, differing = np.repeat(seekers, parts), np.repeat(differing, parts)
+        reached, one = np.unique(group, return_index=True)
+        self.take(reached)
+        return seekers[one], reached
+
+    def links(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
+        """Links that join exactly the fingerprints of a node which a chain of near ones connects.
+
+        All nodes are searched at once. In each, one fingerprint starts; those it reaches go
+        on from there; when none is left to go on, the next waiting one starts.
+        """
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        seekers, waiting = np.empty(0, np.int64), np.arange(len(self.values))
+        while True:
+            waiting = waiting[self.levels[-1].waiting[waiting] > 0]
+            busy = np.zeros(len(self.sizes), dtype=bool)
+            busy[self.node[seekers]] = True
+            idle = waiting[~busy[self.node[waiting]]]
+            starts = idle[np.diff(self.node[idle], prepend=-1) > 0]
+            self.take(starts)
+            seekers = np.concatenate((seekers, starts))
+            if not len(seekers):
+                return self.values[np.concatenate(a)], self.values[np.concatenate(b)]
+            slices = np.cumsum(self.sizes[self.node[seekers]]) // COMPARED_AT_ONCE
+            found = [self.take_near(part, distance) for part in np.split(seekers, np.flatnonzero(np.diff(slices)) + 1)]
+            a += [seeker for seeker, _ in found]
+            b += [reached for _, reached in found]
+            seekers = np.concatenate([reached for _, reached in found])
 
 
 def near_links(distinct: DataFrame, distance: int, stages: Stages) -> DataFrame:
@@ -163,7 +188,7 @@ def near_links(distinct: DataFrame, distance: int, stages: Stages) -> DataFrame:
         held = np.empty(0, np.int64), np.empty(0, np.uint64)
 
         def found(node, values):
-            a, b = node_links(node, values, distance)
+            a, b = GrayIndex(node, values).links(distance)
             return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
         for batch in batches:
