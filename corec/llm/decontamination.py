@@ -1,11 +1,12 @@
 """Find passages of a benchmark in documents by SimHash windows, then check them exactly.
 
-Texts are compared by their shingles of five words. A document's windows have the size of
-a benchmark item. Only places where at least one shingle agrees can be similar, so windows
-start there, lined up with the item. Each window gets a SimHash fingerprint. Fingerprints
-of items are indexed by blocks of bits: one more block than the allowed differing bits, so
-that two fingerprints within the limit agree in a whole block. Candidates within the limit
-are verified by the exact similarity of their shingles, each weighted by its count.
+Texts are compared by their shingles of five words. A similar text holds at least one of an
+item's rarest shingles, so only documents with one of these are searched, and only for that
+item. A document's windows have the size of the item and start where a shingle of both lines
+up. Each window gets a SimHash fingerprint. Fingerprints of items are indexed by blocks of
+bits: one more block than the allowed differing bits, so that two fingerprints within the
+limit agree in a whole block. Candidates within the limit are verified by the exact
+similarity of their shingles, each weighted by its count.
 
 Everything runs as DataFrame expressions.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corec.llm.rows import Stages, keyed, own_columns, with_decisions
@@ -60,6 +61,18 @@ def blocks(fingerprint: str) -> Column:
                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))])
 
 
+def rare_shingles(places: DataFrame, similarity: float) -> DataFrame:
+    """(hash, item): of each item so many of its rarest shingles that every similar text holds one of them.
+
+    A text with the given similarity lacks at most ``1 - similarity`` of an item's
+    shingles, so one more than these are enough. Rare means in few items of the benchmark.
+    """
+    spread = places.groupBy("hash").agg(F.count_distinct("item").alias("items"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("items", "hash"))
+    lacking = F.floor(F.col("n") * (1 - similarity) + 1e-6)  # the small term makes up for rounding
+    return places.join(spread, "hash").withColumn("rank", rank).where(F.col("rank") <= lacking + 1).select("hash", "item").distinct()
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document and benchmark item of which it holds a copy.
 
@@ -73,38 +86,43 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     stages = Stages(docs.sparkSession, "decontamination")
     items = stages.store(benchmark.select("item_id", shingles(benchmark["text"]).alias("hashes"))
                          .where(F.size("hashes") > 0).select("item_id", F.monotonically_increasing_id().alias("item"), F.size("hashes").alias("n"), "hashes"))
-    places = stages.store(items.select("n", F.posexplode("hashes").alias("item_place", "hash")).distinct())
-    index = F.broadcast(places) if places.count() <= INDEX_ROWS else places
+    places = stages.store(items.select("item", "n", F.posexplode("hashes").alias("item_place", "hash")))
+    rare = stages.store(rare_shingles(places, similarity))
+    small = F.broadcast if places.count() <= INDEX_ROWS else lambda index: index
 
-    cut = docs.select(*keyed(docs, id_col, text_col), shingles(docs[text_col]).alias("hashes"))
-    every = cut.select("key_id", "key_text", F.size("hashes").alias("doc_n"), F.posexplode("hashes").alias("place", "hash"))
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("item_place"), F.col("doc_n") - F.col("n")))
-    starts = stages.store(every.join(index, "hash").select("key_id", "key_text", "n", start.alias("start")).distinct())
-
-    wanted = starts.groupBy("key_id", "key_text").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
-    found = with_decisions(docs, wanted, id_col, text_col).where("decision is not null")
+    cut = docs.select(*keyed(docs, id_col, text_col), F.explode(shingles(docs[text_col])).alias("hash"))
+    pairs = stages.store(cut.join(small(rare), "hash").select("key_id", "key_text", "item").distinct())
+    wanted = pairs.groupBy("key_id", "key_text").agg(F.collect_list("item").alias("items"))
     text = F.col("doc")[text_col]
-    found = found.select(F.col("doc")[id_col].alias("key_id"), F.xxhash64(text).alias("key_text"), shingles(text).alias("hashes"), F.explode("decision.windows").alias("w"))
-    window = ["key_id", "key_text", "start", "n"]
-    inside = stages.store(found.select("key_id", "key_text", "w.start", "w.n", F.explode(F.slice("hashes", F.col("w.start") + 1, F.col("w.n"))).alias("hash"))
+    held = stages.store(with_decisions(docs, wanted, id_col, text_col).where("decision is not null")
+                        .select(F.col("doc")[id_col].alias("key_id"), F.xxhash64(text).alias("key_text"), "decision.items", shingles(text).alias("hashes"))
+                        .dropDuplicates(["key_id", "key_text"]).withColumn("doc", F.monotonically_increasing_id()))
+
+    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("item_place"), F.col("doc_n") - F.col("n")))
+    starts = stages.store(held.select("doc", "items", F.size("hashes").alias("doc_n"), F.posexplode("hashes").alias("place", "hash"))
+                          .join(small(places), "hash").where(F.array_contains("items", F.col("item")))
+                          .select("doc", start.alias("start"), "n", "item").distinct())
+    window = ["doc", "start", "n"]
+    cuts = starts.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("windows"))
+    inside = stages.store(held.join(cuts, "doc").select("doc", "hashes", F.explode("windows").alias("w"))
+                          .select("doc", "w.start", "w.n", F.explode(F.slice("hashes", F.col("w.start") + 1, F.col("w.n"))).alias("hash"))
                           .groupBy(*window, "hash").agg(F.count("*").alias("times")))
-    of_items = stages.store(items.select("item", "n", F.explode("hashes").alias("hash")).groupBy("item", "n", "hash").agg(F.count("*").alias("times")))
+    of_items = stages.store(places.groupBy("item", "hash").agg(F.count("*").alias("times")))
 
-    windows = inside.groupBy(*window).agg(simhash().alias("fingerprint"))
-    marked = of_items.groupBy("item", "n").agg(simhash().alias("item_fingerprint"))
+    windows = inside.groupBy(*window).agg(simhash().alias("fingerprint"), F.sum("times").alias("window_n"))
+    marked = of_items.groupBy("item").agg(simhash().alias("item_fingerprint"))
     differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = (windows.withColumn("at", F.explode(blocks("fingerprint")))
-            .join(marked.withColumn("at", F.explode(blocks("item_fingerprint"))), ["n", "at"])
-            .where(differing <= RADIUS).select(*window, "item", differing.alias("differing_bits")).distinct())
+    near = (starts.join(windows, window).withColumn("at", F.explode(blocks("fingerprint")))
+            .join(marked.withColumn("at", F.explode(blocks("item_fingerprint"))), ["item", "at"])
+            .where(differing <= RADIUS).select(*window, "item", "window_n", differing.alias("differing_bits")).distinct())
 
-    common = (near.join(inside.withColumnRenamed("times", "window_times"), window).join(of_items, ["item", "n", "hash"])
-              .groupBy(*window, "item", "differing_bits").agg(F.sum(F.least("times", "window_times")).alias("common")))
-    sizes = inside.groupBy(*window).agg(F.sum("times").alias("window_n"))
+    common = (near.join(inside.withColumnRenamed("times", "window_times"), window).join(of_items, ["item", "hash"])
+              .groupBy(*near.columns).agg(F.sum(F.least("times", "window_times")).alias("common")))
     close = F.col("common") / (F.col("n") + F.col("window_n") - F.col("common"))
-    verified = common.join(sizes, window).withColumn("similarity", close).where(F.col("similarity") >= similarity)
+    verified = common.withColumn("similarity", close).where(F.col("similarity") >= similarity)
     best = F.max_by(F.struct("start", "differing_bits", "similarity"), F.struct("similarity", -F.col("start")))
-    return (verified.join(items.select("item", "item_id"), "item").groupBy("key_id", "key_text", "item_id").agg(best.alias("best"))
-            .select("key_id", "key_text", "item_id", "best.*"))
+    return (verified.join(items.select("item", "item_id"), "item").groupBy("doc", "item_id").agg(best.alias("best"))
+            .join(held.select("doc", "key_id", "key_text"), "doc").select("key_id", "key_text", "item_id", "best.*"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

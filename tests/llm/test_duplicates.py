@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corec.llm import decontamination, line_runs, simhash
 from corec.llm.components import connected_components
@@ -125,3 +126,50 @@ def test_benchmark_copies(spark):
     clean = decontamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == len(rows) - 4
     assert decontamination.find_passages(docs.limit(0), benchmark).count() == 0
+
+
+def most_alike(text, item):
+    """The highest similarity between an item and any window of its size, by counted shingles of five words."""
+    def cut(t):
+        words = t.lower().split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    doc, wanted = cut(text), cut(item)
+    sides = [(Counter(doc[i:i + len(wanted)]), Counter(wanted)) for i in range(max(len(doc) - len(wanted), 0) + 1)]
+    return max((a & b).total() / (a | b).total() for a, b in sides)
+
+
+def test_benchmark_copies_equal_brute_force_over_all_windows(spark):
+    rng = random.Random(12)
+    text = lambda n: [f"v{rng.randrange(3000)}" for _ in range(n)]
+    opening = text(12)  # all items begin alike
+    items = [opening + text(rng.randint(10, 120)) for _ in range(25)]
+    rows = []
+    for i in range(300):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = text(rng.randint(0, 2))
+        rows.append((i if i % 50 else None, " ".join(text(rng.randint(0, 40)) + copy + text(rng.randint(0, 40)))))
+    rows += rows[:20]  # repeated rows
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    key = {r["key_text"]: r["text"] for r in documents(spark, rows).select("text", F.xxhash64("text").alias("key_text")).collect()}
+    found = [(key[r["key_text"]], r["item_id"]) for r in decontamination.find_passages(documents(spark, rows), benchmark).collect()]
+    expected = {(t, i) for _, t in rows for i, item in enumerate(items) if most_alike(t, " ".join(item)) >= 0.8}
+    assert len(found) == len(set(found)) and set(found) <= expected
+    assert len(expected) > 100 and len(found) >= 0.98 * len(expected)
+
+
+def test_index_searches_many_nodes_at_once():
+    rng = np.random.default_rng(9)
+    sizes = [1, 2, 3, 5, 17, 64, 300, 1, 4]
+    node = np.repeat(np.arange(len(sizes)), sizes)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (len(node), 4), dtype=np.uint64), axis=1)
+    values = rng.integers(0, 2**63, len(sizes), dtype=np.uint64)[node] ^ flips  # any two of a node differ in up to eight bits
+    place = {int(v): i for i, v in enumerate(values)}
+    assert len(place) == len(values)
+    near = [(i, j) for i in range(len(node)) for j in range(i) if node[i] == node[j] and int(values[i] ^ values[j]).bit_count() <= 4]
+    a, b = simhash.GrayIndex(node, values).links(4)
+    links = [(place[int(x)], place[int(y)]) for x, y in zip(a, b, strict=True)]
+    assert {tuple(sorted(x, reverse=True)) for x in links} <= set(near)
+    assert roots_of(len(node), links) == roots_of(len(node), near)
+    assert len(links) < len(node)
