@@ -55,10 +55,11 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, with the digest of the text that they decode to.
 
-    A null text counts as empty and has no ids. Each row gives one row.
+    A null text counts as empty and has no ids. Each row gives one row. The ids are stored
+    before they are decoded, so that each core runs one Python worker at a time, not two.
     """
     tokenizer = tokens.read_tokenizer(tokenizer_file())
-    decoded = tokens.decode(tokens.encode(docs, tokenizer), tokenizer)
+    decoded = tokens.decode(Stages(spark, "encoding").store(tokens.encode(docs, tokenizer)), tokenizer)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
