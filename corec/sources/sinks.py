@@ -65,6 +65,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    fs, hadoop_path = _filesystem(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def store_versions(spark: SparkSession, store: str) -> list[int]:
     """Finished versions of a store folder, oldest first.
 

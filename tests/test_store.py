@@ -1,9 +1,12 @@
-"""The versioned basket store: merges are all-or-nothing new versions, and idempotent."""
+"""What runs store: versions of the basket store, and steps that are removed once they are replaced."""
 
 from __future__ import annotations
 
+import pytest
+
+from corec.plans.common import Stages
 from corec.plans.stored import upsert_user_baskets
-from corec.sources.sinks import read_store, store_versions, write_store_version
+from corec.sources.sinks import path_exists, read_store, store_versions, write_store_version
 from tests.helpers import review
 
 
@@ -24,3 +27,18 @@ def test_upsert_adds_versions_and_is_idempotent(spark, tmp_path):
     assert second == first
     assert store_versions(spark, store) == [1, 2, 3]
     assert read_store(spark, store).count() == 3
+
+
+def test_a_run_removes_only_steps_that_it_stored(spark, tmp_path):
+    given = f"{tmp_path}/given"
+    spark.range(5).write.parquet(given)
+    stages = Stages(spark, "steps")
+    first = stages.store(spark.read.parquet(given))
+    second = stages.store(first.where("id > 2"))
+    stages.remove(first)
+    assert not path_exists(spark, f"{stages.root}/001")
+    assert sorted(r.id for r in second.collect()) == [3, 4]
+    for other in (spark.read.parquet(given), first, Stages(spark, "steps").store(second)):
+        with pytest.raises(KeyError):
+            stages.remove(other)
+    assert spark.read.parquet(given).count() == 5
