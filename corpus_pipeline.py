@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from corec.llm import decontamination, line_runs, quality, simhash, tokens
 from corec.llm.jobs import tokenizer_file
-from corec.llm.rows import Stages, read_table
+from corec.llm.rows import read_table
+from corec.plans.common import Stages
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -73,9 +74,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents`` after all stages."""
+    """The table ``documents`` after all stages. Of the stored stages only the last one stays."""
     stages = Stages(spark, "corpus")
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stages.store(stage(spark, docs, data_dir))
+    (_, first), *others = STAGES
+    docs = stages.store(first(spark, read_table(spark, data_dir, "documents"), data_dir))
+    for _, stage in others:
+        kept = stages.store(stage(spark, docs, data_dir))
+        stages.remove(docs)
+        docs = kept
     return docs
