@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corec.llm.rows import Stages
+from corec.plans.common import Stages
 
 
 def connected_components(links: DataFrame, stages: Stages) -> DataFrame:
@@ -20,10 +20,12 @@ def connected_components(links: DataFrame, stages: Stages) -> DataFrame:
     links = stages.store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
+        stored = links
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = _moved(both.where("b > a"), _smallest(both)).distinct()
         smallest = _smallest(links)
         links = stages.store(_moved(links, smallest).unionByName(smallest.withColumnRenamed("smallest", "b")).where("a <> b").distinct())
+        stages.remove(stored)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corec.llm.rows import Stages, keyed, own_columns, with_decisions
+from corec.llm.rows import keyed, own_columns, with_decisions
+from corec.plans.common import Stages
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corec.llm.quality import without_lines
-from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
+from corec.llm.rows import keyed, map_rows, own_columns, with_decisions
+from corec.plans.common import Stages
 
 MIN_WORDS = 50
 
@@ -46,7 +47,9 @@ def _ranked(pairs: DataFrame, stages: Stages) -> DataFrame:
     """
     repeated = pairs.groupBy("first", "second").agg(F.count("*").alias("times")).where("times > 1")
     ranks = stages.store(repeated.orderBy("first", "second").select("first", "second", F.monotonically_increasing_id().alias("rank")))
-    return stages.store(pairs.join(ranks, ["first", "second"]).select("doc", "line", "reach", "far", "rank"))
+    ranked = stages.store(pairs.join(ranks, ["first", "second"]).select("doc", "line", "reach", "far", "rank"))
+    stages.remove(ranks)
+    return ranked
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,7 +63,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     first_lines = texts.select("doc", F.posexplode("lines").alias("line", "x")).select(
         "doc", "line", "x.reach", "x.far", F.col("x.hash").alias("first"), F.lit(0).cast("long").alias("second"))
     suffixes = _ranked(first_lines, stages)
-    length, runs = 1, None
+    length, runs, array = 1, None, [suffixes]
     while True:
         # A run of up to twice the ranked length is named by the ranks of its two overlapping ends.
         reaches = F.sequence(F.greatest("reach", F.lit(length)), F.least("far", F.lit(2 * length - 1)))
@@ -74,8 +77,10 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
             break
         second = suffixes.select("doc", (F.col("line") - length).alias("line"), F.col("rank").alias("second"))
         suffixes = _ranked(suffixes.withColumnRenamed("rank", "first").join(second, ["doc", "line"]), stages)
+        array.append(suffixes)
         length *= 2
     runs = stages.store(runs)
+    stages.remove(*array)
     name = ["length", "reach", "rank", "last"]
     # Stored, so that the join can split the rows of a run that very many documents share.
     originals = stages.store(runs.groupBy(*name).agg(F.min(F.struct("doc", "line")).alias("original"), F.count("*").alias("times")).where("times > 1"))

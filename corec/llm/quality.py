@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
+from corec.llm.rows import keyed, map_rows, own_columns, with_decisions
+from corec.plans.common import Stages
 
 MIN_WORDS = 50
 #: A host's boilerplate line stands in over this share of its distinct documents, and in over this many.

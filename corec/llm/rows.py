@@ -1,4 +1,4 @@
-"""Helpers that the text operators share: one Python call per row, keys and stored stages."""
+"""Helpers that the text operators share: one Python call per row, and keys of documents."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from corec.plans.common import stage
-from corec.session import new_run_dir
 from corec.sources.tables import table_path
 
 ROWS_AT_ONCE = 512
@@ -45,21 +43,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-class Stages:
-    """Stores the steps of one run as Parquet under a fresh folder that all executors share.
-
-    Continuing from a stored step cuts the lineage, so a lost executor costs a re-read,
-    and it tells the planner the true size of the step before it plans a join.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark, self.root, self.count = spark, new_run_dir(spark, job), 0
-
-    def store(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        return stage(self.spark, df, f"{self.root}/{self.count:03d}")
-
-
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Column]:
     """Two columns, ``key_id`` and ``key_text``, that say which document a decision is about.
 

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corec.llm.components import connected_components
-from corec.llm.rows import Stages, keyed, map_rows, own_columns, with_decisions
+from corec.llm.rows import keyed, map_rows, own_columns, with_decisions
+from corec.plans.common import Stages
 
 ASCII_LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 SEED = 42
