@@ -58,16 +58,25 @@ def piece_keys(text: Column) -> Column:
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """(a, b, edits) for all pairs of distinct texts one or two edits apart that hold the same
-    digits in the same order, a < b. ``texts`` has the column ``text``."""
+    digits in the same order, a < b. ``texts`` has the column ``text``.
+
+    A text has hundreds of keys, so only numbers stand next to them. The planner takes the keys
+    for as small as the texts and would send them to every executor; the hint has both sides
+    sorted and merged instead.
+    """
+    spark = texts.sparkSession
+    numbered = stage(spark, texts.select("text").distinct().withColumn("id", F.monotonically_increasing_id()), f"{new_run_dir(spark, 'close_texts')}/texts")
     letters = F.length("text")
     keys = F.array_distinct(F.concat(F.when(letters <= LONG, deletion_keys(F.col("text"))).otherwise(F.array().cast("array<long>")),
                                      F.when(letters > LONG - EDITS, piece_keys(F.col("text"))).otherwise(F.array().cast("array<long>"))))
-    digits = F.xxhash64(F.regexp_replace("text", "[^0-9]", ""))
-    filed = texts.select("text", digits.alias("digits"), F.explode(keys).alias("key"))
-    other = filed.withColumnRenamed("text", "b")
-    edits = F.levenshtein("a", "b", EDITS)
-    return (filed.withColumnRenamed("text", "a").join(other, ["digits", "key"]).where("a < b").select("a", "b").distinct()
-            .withColumn("edits", edits).where(F.col("edits") > 0))
+    digits = F.regexp_replace("text", "[^0-9]", "")
+    filed = numbered.select("id", digits.alias("digits"), F.explode(keys).alias("key")).select("id", F.xxhash64("digits", "key").alias("key"))
+    met = (filed.withColumnRenamed("id", "a_id").join(filed.withColumnRenamed("id", "b_id").hint("merge"), "key")
+           .where("a_id < b_id").select("a_id", "b_id").distinct())
+    of = lambda name: numbered.select(F.col("id").alias(f"{name}_id"), F.col("text").alias(name), digits.alias(f"{name}_digits"))
+    pairs = met.join(of("a"), "a_id").join(of("b"), "b_id").where("a_digits = b_digits")
+    return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .withColumn("edits", F.levenshtein("a", "b", EDITS)).where(F.col("edits") > 0))
 
 
 def likely_misspellings(titles: DataFrame) -> DataFrame:

@@ -83,6 +83,14 @@ def test_every_close_pair_of_texts_is_found(spark):
     assert found == expected and len(expected) > 20
 
 
+def test_keys_of_texts_are_never_gathered_in_one_place(spark):
+    # However small the texts, their keys are joined by sorting, not by sending them all to everyone.
+    pairs = close_texts(spark.createDataFrame([("the salt orchard",), ("the slat orchard",)], "text string"))
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [key#" in plan
+    assert [tuple(r) for r in pairs.collect()] == [("the salt orchard", "the slat orchard", 2)]
+
+
 def test_the_rarer_spelling_is_the_misspelled_one(spark):
     names = ["The Salt Orchard"] * 3 + ["the salt  orchard", "The Slat Orchard", "the sall orchard", "Volume 1 of Tales", "Volume 2 of Tales", "Dune", "Done", None]
     found = {tuple(r) for r in likely_misspellings(spark.createDataFrame([(n,) for n in names], "title string")).collect()}
