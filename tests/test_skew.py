@@ -16,6 +16,16 @@ from tests.conftest import duck_for, normalized
 from tests.helpers import review, write_lines, write_reviews
 
 
+def makes_pairs_last(pairs):
+    """Whether the pairs are made after the last shuffle, so that none is sent."""
+    return "explode(_others" in pairs._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+
+
+def test_pairs_are_counted_where_they_are_made(spark):
+    likes = spark.createDataFrame([("u1", "A"), ("u1", "B")], "basket string, item string")
+    assert makes_pairs_last(coliked_pair_counts(likes))
+
+
 def test_blocked_pairs_match_brute_force(spark):
     # A made-up hot reader with 60 titles next to small baskets; blocks of 8 titles.
     rows = [("hot", f"t{i:02d}") for i in range(60)]
