@@ -65,6 +65,7 @@ def test_streamed_pair_counts_spread_a_large_reader(spark):
     likes = [(user, title, is_new) for user, news, olds in (("hot", new, old), ("u1", ["x"], []), ("u2", ["y", "z"], ["x"]))
              for titles, is_new in ((news, True), (olds, False)) for title in titles]
     changes = spark.createDataFrame(likes, "user_id string, item string, is_new boolean")
+    assert makes_pairs_last(new_pair_counts(changes))
     got = {(r["item"], r["neighbor"]): r["pair_count"] for r in new_pair_counts(changes, block_size=5).collect()}
     expected = Counter()
     for news, olds in ((new, old), (["x"], []), (["y", "z"], ["x"])):
