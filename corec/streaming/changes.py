@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corec.operators.pairs import DEFAULT_BLOCK_SIZE
+from corec.operators.pairs import DEFAULT_BLOCK_SIZE, mirror_pairs, unordered_pair_changes
 from corec.operators.prepare import interactions
 from corec.streaming.jobs import run_available
 from corec.streaming.totals import Totals
@@ -28,33 +28,21 @@ def signed_likes(changes: DataFrame) -> DataFrame:
 
 
 def pair_count_changes(before: DataFrame, changes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(item, neighbor, total): how the counts of ordered pairs change when signed likes are added.
+    """(item_a, item_b, total), item_a < item_b: how the counts of pairs change when signed likes are added.
 
     ``before`` and ``changes`` are (user_id, item, total). A title counts as liked while its
     total is positive. Each title that a reader begins or ceases to like meets the reader's
-    other titles in blocks of about ``block_size``, so a huge basket is spread over many tasks.
+    other titles.
     """
     readers = changes.select("user_id").distinct()
     both = (before.join(readers, "user_id", "left_semi").select("user_id", "item", "total", F.col("total").alias("old"))
             .unionByName(changes.select("user_id", "item", "total", F.lit(0).cast("long").alias("old"))))
     likes = (both.groupBy("user_id", "item").agg((F.sum("old") > 0).alias("was"), (F.sum("total") > 0).alias("now")).where("was or now"))
-    blocks = likes.groupBy("user_id").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-    sized = likes.join(blocks, "user_id")
-    turned = sized.where("was != now").select("user_id", F.col("item").alias("a"), F.col("now").alias("a_now"),
-                                              F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    every = sized.select("user_id", F.col("item").alias("b"), F.col("was").alias("b_was"), F.col("now").alias("b_now"),
-                         F.pmod(F.xxhash64("item"), "blocks").cast("int").alias("block"))
-    # Before the change the pair held if ``b`` was liked and ``a``, which has turned, was too.
-    change = (F.col("a_now") & F.col("b_now")).cast("long") - (~F.col("a_now") & F.col("b_was")).cast("long")
-    pairs = turned.join(every, ["user_id", "block"]).where("a != b").withColumn("total", change).where("total != 0")
-    forward = F.struct(F.col("a").alias("item"), F.col("b").alias("neighbor"), "total")
-    backward = F.struct(F.col("b").alias("item"), F.col("a").alias("neighbor"), "total")
-    # If ``b`` has turned as well, its own row gives the other direction.
-    return pairs.select(F.inline(F.when(F.col("b_was") != F.col("b_now"), F.array(forward)).otherwise(F.array(forward, backward))))
+    return unordered_pair_changes(likes, "user_id", block_size)
 
 
 def _tables(spark: SparkSession, out: str) -> tuple[Totals, Totals]:
-    return Totals(spark, f"{out}/likes", "user_id string, item string"), Totals(spark, f"{out}/pair_counts", "item string, neighbor string")
+    return Totals(spark, f"{out}/likes", "user_id string, item string"), Totals(spark, f"{out}/pair_counts", "item_a string, item_b string")
 
 
 def change_stream(spark: SparkSession, changes: DataFrame, out: str) -> None:
@@ -68,11 +56,11 @@ def change_stream(spark: SparkSession, changes: DataFrame, out: str) -> None:
     run_available(changes.writeStream.foreachBatch(lambda batch, n: likes.add(signed_likes(batch), n, n + 1)), f"{out}/_checkpoints/changes")
     done, arrived = pairs.covered(), likes.covered()
     if arrived > done:
-        pairs.add(pair_count_changes(likes.read(0, done), likes.read(done, arrived)), done, arrived)
+        pairs.add(pair_count_changes(likes.read(0, done), likes.read(done, arrived)), done, arrived, summed=True)
         likes.compact()
         pairs.compact()
 
 
 def counted_pairs(spark: SparkSession, out: str) -> DataFrame:
     """The current counts: (item, neighbor, pair_count), without pairs that nobody likes together."""
-    return _tables(spark, out)[1].read().withColumnRenamed("total", "pair_count")
+    return mirror_pairs(_tables(spark, out)[1].read().withColumnRenamed("total", "pair_count"))

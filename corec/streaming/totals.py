@@ -48,9 +48,10 @@ class Totals:
         """The number of batches that the totals hold."""
         return self._chain(0, None)[0]
 
-    def add(self, changes: DataFrame, first: int, last: int) -> None:
-        """Add (keys, total) rows as the changes of the batches from ``first`` to before ``last``."""
-        write_table(self._sum(changes), f"{self.root}/batches-{first}-{last}-{uuid.uuid4().hex[:8]}")
+    def add(self, changes: DataFrame, first: int, last: int, summed: bool = False) -> None:
+        """Add (keys, total) rows as the changes of the batches from ``first`` to before ``last``.
+        ``summed`` tells that each key has one row already."""
+        write_table(changes if summed else self._sum(changes), f"{self.root}/batches-{first}-{last}-{uuid.uuid4().hex[:8]}")
 
     def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The totals of the batches from ``start`` to before ``stop``, by default of all."""
@@ -61,7 +62,7 @@ class Totals:
         """Write one part for all batches if many parts have gathered."""
         last, paths = self._chain(0, None)
         if len(paths) > MOST_PARTS:
-            self.add(self.read(0, last), 0, last)
+            self.add(self.read(0, last), 0, last, summed=True)
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(F.sum("total").alias("total")).where("total != 0")

@@ -11,6 +11,7 @@ from corec.operators.pairs import coliked_pair_counts
 from corec.operators.recommend import recommend
 from corec.plans import reference_sql
 from corec.plans.model import fit_model
+from corec.streaming.changes import pair_count_changes
 from corec.streaming.jobs import new_pair_counts
 from tests.conftest import duck_for, normalized
 from tests.helpers import review, write_lines, write_reviews
@@ -26,6 +27,13 @@ def test_pairs_are_counted_where_they_are_made(spark):
     assert makes_pairs_last(coliked_pair_counts(likes))
 
 
+def test_changes_of_pairs_are_counted_where_they_are_made(spark):
+    rows = lambda *likes: spark.createDataFrame(list(likes), "user_id string, item string, total long")
+    changes = pair_count_changes(rows(("u1", "A", 1), ("u1", "B", 1)), rows(("u1", "B", -1), ("u1", "C", 1)))
+    assert makes_pairs_last(changes)
+    assert sorted(map(tuple, changes.collect())) == [("A", "B", -1), ("A", "C", 1)]
+
+
 def test_blocked_pairs_match_brute_force(spark):
     # A made-up hot reader with 60 titles next to small baskets; blocks of 8 titles.
     rows = [("hot", f"t{i:02d}") for i in range(60)]
