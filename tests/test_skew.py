@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corec.operators.pairs import coliked_pair_counts
+from corec.operators.pairs import coliked_pair_counts, unordered_pair_counts
 from corec.operators.recommend import recommend
 from corec.plans import reference_sql
 from corec.plans.model import fit_model
@@ -27,6 +27,13 @@ def test_pairs_are_counted_where_they_are_made(spark):
     assert makes_pairs_last(coliked_pair_counts(likes))
 
 
+def test_more_pairs_are_counted_in_more_tasks(spark):
+    likes = spark.createDataFrame([("u1", f"t{i}") for i in range(40)] * 2, "basket string, item string")
+    counted = unordered_pair_counts(likes, pairs_per_cell=20)
+    assert counted.rdd.getNumPartitions() >= 780 / 20
+    assert counted.where("pair_count = 1").count() == counted.count() == 780
+
+
 def test_changes_of_pairs_are_counted_where_they_are_made(spark):
     rows = lambda *likes: spark.createDataFrame(list(likes), "user_id string, item string, total long")
     changes = pair_count_changes(rows(("u1", "A", 1), ("u1", "B", 1)), rows(("u1", "B", -1), ("u1", "C", 1)))
