@@ -123,3 +123,11 @@ def test_spellings_of_a_book_share_the_most_frequent_one(spark):
     got = {r["title"]: (r["main_title"], r["n_reviews"]) for r in titles.main_spellings(spark.createDataFrame([(n,) for n in names], "title string")).collect()}
     assert got == {"Dune": ("dune", 1), "dune": ("dune", 2), "D une": ("dune", 1), "Émile": ("Émile", 1), "é mile": ("Émile", 1),
                    "": ("", 1), " ": ("", 1), "Emma": ("Emma", 1)}
+
+
+def test_next_reads_lie_behind_many_read_titles(spark):
+    # Made-up likes: the reader has read the first 50 neighbors of the one title they like.
+    pairs = spark.createDataFrame([("Dune", f"t{i:02d}", 100 - i) for i in range(60)], "item string, neighbor string, pair_count long")
+    reviewed = spark.createDataFrame([("u1", title) for title in ["Dune", *(f"t{i:02d}" for i in range(50))]], "user_id string, item string")
+    found = next_reads.next_reads(reviewed.where("item = 'Dune'"), reviewed, pairs).collect()
+    assert sorted(map(tuple, found)) == [("u1", 1, "t50", 50), ("u1", 2, "t51", 49), ("u1", 3, "t52", 48)]
