@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from corec.operators.pairs import coliked_pair_counts, unordered_pair_counts
 from corec.operators.recommend import recommend
-from corec.plans import reference_sql
-from corec.plans.model import fit_model
+from corec.plans import model, reference_sql
+from corec.plans.model import fit_model, pair_counts_from
 from corec.streaming.changes import pair_count_changes
 from corec.streaming.jobs import new_pair_counts
 from tests.conftest import duck_for, normalized
@@ -41,6 +41,16 @@ def test_changes_of_pairs_are_counted_where_they_are_made(spark):
     assert sorted(map(tuple, changes.collect())) == [("A", "B", -1), ("A", "C", 1)]
 
 
+def test_titles_are_numbered_before_their_first_neighbors_are_ranked(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(model, "pair_counts_from", lambda likes: sent.append(dict(likes.dtypes)["item"]) or pair_counts_from(likes))
+    titles = ["b", "\U0001f600", "\uffee", "B", ""]
+    write_reviews(str(tmp_path), [review(f"b{i}", title, "U1", "5.0") for i, title in enumerate(titles)] * 2 + [review("b0", "b", "U2", "4.0"), review("b2", "\uffee", "U2", "4.0")])
+    got = sorted(map(tuple, model.top3_coliked_titles(spark, str(tmp_path)).where("item in ('b', 'B')").collect()))
+    assert sent == ["bigint"]
+    assert got == [("B", "", 1, 1), ("B", "b", 1, 2), ("B", "\uffee", 1, 3), ("b", "", 1, 2), ("b", "B", 1, 3), ("b", "\uffee", 2, 1)]
+
+
 def test_blocked_pairs_match_brute_force(spark):
     # A made-up hot reader with 60 titles next to small baskets; blocks of 8 titles.
     rows = [("hot", f"t{i:02d}") for i in range(60)]
