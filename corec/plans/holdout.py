@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corec.operators.prepare import interactions, user_baskets
-from corec.operators.ranking import ranked_neighbors, top_k_lists
+from corec.operators.ranking import neighbor_lists, ranked_neighbors
 from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, per_user, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key, split_random
 from corec.plans.common import run_dir, stage
-from corec.plans.model import pair_counts_from
+from corec.plans.model import pair_counts_from, top_coliked
 from corec.session import new_run_dir
 from corec.sources.layouts import basket_lines, model_lines, rec_lines, score_lines
 from corec.sources.sinks import write_summary, write_text
@@ -164,7 +164,7 @@ def holdout_of(split: DataFrame, k: int = 3) -> LazyHoldout:
     test_likes = likes.filter(F.col("side") == "test").drop("side")
     # Only k neighbors per title are needed: the top-k window keeps k rows per title
     # before its shuffle, so no popular title's full neighbor list is ever built.
-    model = top_k_lists(pair_counts_from(train_likes), k).withColumnRenamed("recs", "neighbors")
+    model = neighbor_lists(top_coliked(train_likes, k)).withColumnRenamed("recs", "neighbors")
     lists = recommend(seeds_from(test_likes), model, k)
     return LazyHoldout(train_likes, test_likes, model, lists)
 
