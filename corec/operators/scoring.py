@@ -26,6 +26,11 @@ def trimmed_user(col: str = "user_id") -> Column:
     return java_trim(F.col(col))
 
 
+def _digest(col: str) -> Column:
+    """A short key that stands for a whole list or basket where rows are matched."""
+    return F.unhex(F.sha2(F.to_json(col), 256))
+
+
 def _title_counts(df: DataFrame, keys: list[str], titles: str, with_position: bool) -> DataFrame:
     if with_position:
         exploded = df.select(*keys, F.posexplode(titles).alias("_pos", "_t"))
@@ -46,9 +51,10 @@ def score_lists(lists: DataFrame, baskets: DataFrame, list_cols: list[str],
     given, and a ``k`` column is added.
     """
     list_key = F.struct(*[F.col(c) for c in ["recs", *[c for c in list_cols if c != "recs"]]])
-    merged_lists = lists.groupBy("user_key", list_key.alias("_lkey")).agg(F.count(F.lit(1)).alias("_lw"))
+    merged_lists = (lists.groupBy("user_key", list_key.alias("_lkey")).agg(F.count(F.lit(1)).alias("_lw"))
+                    .withColumn("_lid", _digest("_lkey")))
     merged_baskets = (baskets.groupBy("user_key", "titles").agg(F.count(F.lit(1)).alias("_bw"))
-                      .withColumn("_bid", F.sha2(F.to_json("titles"), 256))
+                      .withColumn("_bid", _digest("titles"))
                       .withColumn("_bsize", F.size("titles")))
 
     # Both uses of each merged side keep its weight, so Spark computes it once and
@@ -58,26 +64,24 @@ def score_lists(lists: DataFrame, baskets: DataFrame, list_cols: list[str],
                     .groupBy("user_key", "_bid", "_bw", "_bsize", "_t").agg(F.count(F.lit(1)).alias("_bc"))
                     .drop("_bw", "_bsize"))
 
-    keys = ["user_key", "_lkey", "_bid"]
+    keys = ["user_key", "_lid", "_bid"]
+    list_elems = _title_counts(merged_lists.withColumn("_recs", F.col("_lkey.recs")),
+                               ["user_key", "_lid", "_lw"], "_recs", with_position=ks is not None).drop("_lw")
+    matched = list_elems.join(basket_elems, ["user_key", "_t"])
     if ks is None:
-        list_elems = _title_counts(merged_lists.withColumn("_recs", F.col("_lkey.recs")),
-                                   ["user_key", "_lkey", "_lw"], "_recs", with_position=False).drop("_lw")
-        matched = list_elems.join(basket_elems, ["user_key", "_t"])
         hits = matched.groupBy(*keys).agg(F.sum(F.least("_rc", "_bc")).alias("_hits"))
     else:
-        list_elems = _title_counts(merged_lists.withColumn("_recs", F.col("_lkey.recs")),
-                                   ["user_key", "_lkey", "_lw"], "_recs", with_position=True).drop("_lw")
-        matched = (list_elems.join(basket_elems, ["user_key", "_t"])
-                   .withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-                   .filter(F.col("_pos") <= F.col("k")))
-        per_title = matched.groupBy(*keys, "k", "_t").agg(F.count(F.lit(1)).alias("_rc"), F.first("_bc").alias("_bc"))
-        hits = per_title.groupBy(*keys, "k").agg(F.sum(F.least("_rc", "_bc")).alias("_hits"))
-        keys = keys + ["k"]
-
-    pairs = merged_lists.join(merged_baskets.select("user_key", "_bid", "_bw", "_bsize"), "user_key")
+        within = [F.count(F.when(F.col("_pos") <= k, 1)).alias(f"_rc{k}") for k in ks]
+        per_title = matched.groupBy(*keys, "_t").agg(F.first("_bc").alias("_bc"), *within)
+        hits = per_title.groupBy(*keys).agg(F.array(*[F.sum(F.least(f"_rc{k}", "_bc")) for k in ks]).alias("_hits"))
+
+    scored = (merged_lists.join(merged_baskets.select("user_key", "_bid", "_bw", "_bsize"), "user_key")
+              .join(hits, keys, "left"))
     if ks is not None:
-        pairs = pairs.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    scored = pairs.join(hits, keys, "left")
+        # One row per length only now, so that no list is sent once for every length.
+        scored = scored.withColumn("_at", F.explode(F.array(*[
+            F.struct(F.lit(k).alias("k"), F.get("_hits", F.lit(i)).alias("hits")) for i, k in enumerate(ks)])))
+        scored = scored.withColumns({"k": F.col("_at.k"), "_hits": F.col("_at.hits")})
     extra = F.lit(0) if extra_hit_max_size is None else F.when(F.col("_bsize") <= extra_hit_max_size, 1).otherwise(0)
     out_cols = [F.col("user_key")] + [F.col(f"_lkey.{c}").alias(c) for c in list_cols]
     if ks is not None:

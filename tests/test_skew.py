@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corec.operators.pairs import coliked_pair_counts, unordered_pair_counts
 from corec.operators.recommend import recommend
+from corec.operators.scoring import score_lists
 from corec.plans import model, reference_sql
 from corec.plans.model import fit_model, pair_counts_from
 from corec.streaming.changes import pair_count_changes
@@ -51,6 +52,14 @@ def test_titles_are_numbered_before_their_first_neighbors_are_ranked(spark, tmp_
     assert got == [("B", "", 1, 1), ("B", "b", 1, 2), ("B", "\uffee", 1, 3), ("b", "", 1, 2), ("b", "B", 1, 3), ("b", "\uffee", 2, 1)]
 
 
+def test_lists_are_not_sent_once_for_every_length(spark):
+    lists = spark.createDataFrame([("u1", ["A", "B", "A"])], "user_key string, recs array<string>")
+    baskets = spark.createDataFrame([("u1", ["A", "B"])], "user_key string, titles array<string>")
+    scored = score_lists(lists, baskets, ["recs"], ks=[1, 2, 3])
+    assert "Generate explode" in scored._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert sorted((row["k"], row["hits"]) for row in scored.collect()) == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_blocked_pairs_match_brute_force(spark):
     # A made-up hot reader with 60 titles next to small baskets; blocks of 8 titles.
     rows = [("hot", f"t{i:02d}") for i in range(60)]
