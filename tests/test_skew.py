@@ -12,6 +12,7 @@ from corec.operators.recommend import recommend
 from corec.operators.scoring import score_lists
 from corec.plans import model, reference_sql
 from corec.plans.model import fit_model, pair_counts_from
+from corec.plans.stages import join_truth_job, neighbor_weights_job
 from corec.streaming.changes import pair_count_changes
 from corec.streaming.jobs import new_pair_counts
 from tests.conftest import duck_for, normalized
@@ -52,6 +53,20 @@ def test_titles_are_numbered_before_their_first_neighbors_are_ranked(spark, tmp_
     assert got == [("B", "", 1, 1), ("B", "b", 1, 2), ("B", "\uffee", 1, 3), ("b", "", 1, 2), ("b", "B", 1, 3), ("b", "\uffee", 2, 1)]
 
 
+def test_evaluations_count_pairs_of_numbers(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(model, "pair_counts_from", lambda likes: sent.append(dict(likes.dtypes)["item"]) or pair_counts_from(likes))
+    write_reviews(str(tmp_path), [review(f"b{i}", f"t{i}", "U1", "5.0") for i in range(20)])
+    assert join_truth_job(spark, str(tmp_path)).columns == ["user_id", "seed_item", "recs", "items"]
+    assert sent == ["bigint"]
+
+
+def test_pairs_of_a_title_stand_together(spark, tmp_path):
+    write_reviews(str(tmp_path), [review(f"b{i}", f"t{i}", "U1", "5.0") for i in range(40)])
+    rows = [tuple(row) for row in neighbor_weights_job(spark, str(tmp_path)).select(F.spark_partition_id(), "item").collect()]
+    assert len(rows) == 40 * 39 and len(list(itertools.groupby(rows))) == len(set(rows))
+
+
 def test_lists_are_not_sent_once_for_every_length(spark):
     lists = spark.createDataFrame([("u1", ["A", "B", "A"])], "user_key string, recs array<string>")
     baskets = spark.createDataFrame([("u1", ["A", "B"])], "user_key string, titles array<string>")
