@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corec.operators.prepare import interactions, user_baskets
-from corec.operators.ranking import neighbor_lists, ranked_neighbors
+from corec.operators.ranking import neighbor_lists
 from corec.operators.recommend import first_k, recommend, seeds_from
 from corec.operators.scoring import expand_weights, per_user, score_lists, summarize, trimmed_user
 from corec.operators.split import split_by_key, split_random
 from corec.plans.common import run_dir, stage
-from corec.plans.model import pair_counts_from, top_coliked
+from corec.plans.model import pair_counts_from, rank_coliked, top_coliked
 from corec.session import new_run_dir
 from corec.sources.layouts import basket_lines, model_lines, rec_lines, score_lines
 from corec.sources.sinks import write_summary, write_text
@@ -63,7 +63,7 @@ def train_holdout(spark: SparkSession, reviews: DataFrame, out: str) -> Holdout:
     train_likes = interactions(train.select("user_id", "score", "title"))
     baskets = stage(spark, user_baskets(train_likes), f"{out}/train_baskets")
     write_text(basket_lines(baskets), f"{out}/train_baskets_text")
-    model = stage(spark, ranked_neighbors(pair_counts_from(train_likes)), f"{out}/model")
+    model = stage(spark, rank_coliked(train_likes), f"{out}/model")
     write_text(model_lines(model), f"{out}/model_text", compression="gzip")
     return Holdout(out, train, test, baskets, model)
 

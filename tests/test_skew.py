@@ -11,8 +11,8 @@ from corec.operators.pairs import coliked_pair_counts, unordered_pair_counts
 from corec.operators.recommend import recommend
 from corec.operators.scoring import score_lists
 from corec.plans import model, reference_sql
-from corec.plans.model import fit_model, pair_counts_from
-from corec.plans.stages import join_truth_job, neighbor_weights_job
+from corec.plans.model import fit_model, pair_counts_from, rank_coliked
+from corec.plans.stages import join_truth_job, neighbor_weights_job, ranked_neighbors_job
 from corec.streaming.changes import pair_count_changes
 from corec.streaming.jobs import new_pair_counts
 from tests.conftest import duck_for, normalized
@@ -67,6 +67,27 @@ def test_pairs_of_a_title_stand_together(spark, tmp_path):
     assert len(rows) == 40 * 39 and len(list(itertools.groupby(rows))) == len(set(rows))
 
 
+def test_names_are_not_sent_with_every_pair_to_be_ranked(spark, tmp_path):
+    write_reviews(str(tmp_path), [review(f"b{i}", f"t{i:02d}", "U1", "5.0") for i in range(30)])
+    ranked = ranked_neighbors_job(spark, str(tmp_path))
+    assert "explode(items" in ranked._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    titles = [f"t{i:02d}" for i in range(30)]
+    assert sorted(map(tuple, ranked.collect())) == [(title, [other for other in titles if other != title]) for title in titles]
+
+
+def test_items_ranked_in_many_tasks_keep_their_neighbors(spark):
+    likes = [(f"u{u}", title) for u in range(12) for title in ["", "\U0001f600", "\uffee", "a,b", *(f"t{i}" for i in range(20))] if (u * 7 + len(title) + ord(title[-1:] or "x")) % 3]
+    likes += [("alone", "never liked with another"), *likes[:5]]
+    df = spark.createDataFrame(likes, "user_id string, item string")
+    expected = {}
+    for user in {user for user, _ in likes}:
+        for a, b in itertools.permutations({title for reader, title in likes if reader == user}, 2):
+            expected.setdefault(a, Counter())[b] += 1
+    ranked = {a: sorted(found.items(), key=lambda pair: (-pair[1], pair[0])) for a, found in expected.items()}
+    got = {row["item"]: list(zip(row["neighbors"], row["counts"])) for row in rank_coliked(df, pairs_per_task=10).collect()}
+    assert got == ranked
+
+
 def test_lists_are_not_sent_once_for_every_length(spark):
     lists = spark.createDataFrame([("u1", ["A", "B", "A"])], "user_key string, recs array<string>")
     baskets = spark.createDataFrame([("u1", ["A", "B"])], "user_key string, titles array<string>")
