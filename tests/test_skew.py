@@ -75,6 +75,15 @@ def test_names_are_not_sent_with_every_pair_to_be_ranked(spark, tmp_path):
     assert sorted(map(tuple, ranked.collect())) == [(title, [other for other in titles if other != title]) for title in titles]
 
 
+def test_names_are_not_sent_with_every_pair_to_be_exported(spark, tmp_path, monkeypatch):
+    plans, write_text = [], model.write_text
+    monkeypatch.setattr(model, "write_text", lambda lines, *args, **options: plans.append(lines._jdf.queryExecution().executedPlan().toString()) or write_text(lines, *args, **options))
+    write_reviews(str(tmp_path), [review(f"b{i}", title, "U1", "5.0") for i, title in enumerate(["a", "b,c"])])
+    lines = model.model_text_export(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert sorted(row["value"] for row in lines.collect()) == ['"b,c"\t,  a, ', 'a\t,  "b,c", ']
+    assert "explode(items" in plans[0].split("Exchange")[0]
+
+
 def test_items_ranked_in_many_tasks_keep_their_neighbors(spark):
     likes = [(f"u{u}", title) for u in range(12) for title in ["", "\U0001f600", "\uffee", "a,b", *(f"t{i}" for i in range(20))] if (u * 7 + len(title) + ord(title[-1:] or "x")) % 3]
     likes += [("alone", "never liked with another"), *likes[:5]]
